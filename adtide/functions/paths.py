@@ -55,7 +55,7 @@ def is_data_file(path: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """The text as a date only when it is exactly yyyy-MM-dd and a real day."""
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 

@@ -7,9 +7,10 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtide.operators import attribution, catalog, reports
 from adtide.functions.events import touches
+from adtide.operators import analytics, attribution, catalog, reports
 from adtide.sources.tables import read_table
 
 
@@ -86,3 +87,59 @@ def action_totals(spark: SparkSession, root: str) -> DataFrame:
 def conversion_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Credited conversions per action type, touch type and window band."""
     return attribution.conversion_lag_histogram(_events(spark, root))
+
+
+def spend_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Running spend per campaign with each day's cumulative share."""
+    return analytics.spend_pacing(_events(spark, root), _catalog(spark, root))
+
+
+def kpi_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trailing impressions, clicks and CTR per ad."""
+    return analytics.kpi_moving_average(_events(spark, root), _catalog(spark, root))
+
+
+def top_ads_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the ten ads with the highest spend."""
+    return analytics.top_ads_by_spend(_events(spark, root), _catalog(spark, root))
+
+
+def approx_frequency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, approximate median and 90th percentile of impressions per person."""
+    return analytics.approx_frequency_quantiles(_events(spark, root), _catalog(spark, root))
+
+
+def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and account, exact impressions and estimated reach."""
+    return analytics.approx_daily_reach(_events(spark, root), _catalog(spark, root))
+
+
+def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, people and impressions by frequency bucket."""
+    return analytics.frequency_distribution(_events(spark, root), _catalog(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, how late events arrive."""
+    return analytics.late_arrival_profile(_events(spark, root))
+
+
+def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id with its delivery count."""
+    return analytics.event_dedup(_events(spark, root))
+
+
+# The report's configured scope: one day, and the accounts in this status.
+SCOPE_DAY = "2026-03-15"
+ACTIVE_ACCOUNT_STATUS = 1
+
+
+def scope_filter(spark: SparkSession, root: str, since: str = SCOPE_DAY, until: str = SCOPE_DAY) -> DataFrame:
+    """Events of the active accounts' ads within the date range."""
+    accounts = read_table(spark, root, "ad_accounts").where(F.col("account_status") == ACTIVE_ACCOUNT_STATUS)
+    return analytics.scope_filter(_events(spark, root), _catalog(spark, root), accounts, since, until)
+
+
+def status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Per touched ad and day, the status the catalog showed at the end of the day."""
+    return analytics.status_as_of(_events(spark, root), _catalog(spark, root))

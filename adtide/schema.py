@@ -87,20 +87,20 @@ TOUCH_TYPES = ["impression", "click"]
 ATTRIBUTION_DAYS = 28
 
 
-def _spark_type(t):
+def spark_type(t):
     return {S: StringType(), I: IntegerType(), D: DoubleType()}.get(t, t)
 
 
 def declared_schema(partition_keys: tuple[str, ...] = ()) -> StructType:
     """The report table's schema, optionally followed by string partition keys."""
-    fields = [StructField(n, _spark_type(t)) for n, t in REPORT_COLUMNS]
+    fields = [StructField(n, spark_type(t)) for n, t in REPORT_COLUMNS]
     fields += [StructField(k, StringType()) for k in partition_keys]
     return StructType(fields)
 
 
 def type_ddl(t) -> str:
     """DDL text of a declared type, for casts written as SQL."""
-    return _spark_type(t).simpleString()
+    return spark_type(t).simpleString()
 
 
 def quoted_ddl(t) -> str:
@@ -110,4 +110,4 @@ def quoted_ddl(t) -> str:
     if isinstance(t, StructType):
         inner = ",".join(f"`{f.name}`:{quoted_ddl(f.dataType)}" for f in t.fields)
         return f"struct<{inner}>"
-    return _spark_type(t).simpleString()
+    return spark_type(t).simpleString()
