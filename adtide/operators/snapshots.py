@@ -53,6 +53,17 @@ def snapshot_rows(raw: DataFrame, snapshot: str) -> DataFrame:
     return raw.where(F.col("snapshot") == snapshot).select(*[c for c in raw.columns if c != "snapshot"])
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows range-partitioned on the partition columns, then on the report grain.
+
+    Each write task then covers a contiguous run of partitions, so few files
+    are opened per task, and a partition holding a large share of all rows is
+    split over several tasks by its grain instead of landing in one.
+    """
+    extra = [c for c in GRAIN + ["snapshot"] if c in df.columns and c not in partition_by]
+    return df.repartitionByRange(*partition_by, *extra)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Replace only the partitions present in ``df`` under ``path``, keeping all others.
 
@@ -76,7 +87,7 @@ def publish_snapshot(
     become visible.
     """
     rows = snapshot_rows(raw, snapshot).select(*CURRENT_COLUMNS)
-    write_partitions(rows.repartition("dt"), current_path, ["dt"], fmt)
+    write_partitions(clustered(rows, ["dt"]), current_path, ["dt"], fmt)
     if table is not None:
         spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(table)
@@ -90,7 +101,7 @@ def publish_latest(raw: DataFrame, current_path: str, fmt: str = "parquet") -> N
     single pass, replacing only those dts.
     """
     rows = rows_of(raw, newest_holding(raw)).select(*CURRENT_COLUMNS)
-    write_partitions(rows.repartition("dt"), current_path, ["dt"], fmt)
+    write_partitions(clustered(rows, ["dt"]), current_path, ["dt"], fmt)
 
 
 def read_current(spark: SparkSession, current_path: str, fmt: str = "parquet") -> DataFrame:
@@ -111,7 +122,7 @@ def export_jsonl_gzip(df: DataFrame, path: str, partition_by: str = "dt") -> Non
     they are, including those that start with a digit.
     """
     (
-        df.repartition(partition_by).write.mode("overwrite").option("compression", "gzip")
+        clustered(df, [partition_by]).write.mode("overwrite").option("compression", "gzip")
         .partitionBy(partition_by).json(path)
     )
 

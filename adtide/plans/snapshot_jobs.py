@@ -94,7 +94,7 @@ def land_snapshots(built: DataFrame, landing: str, marks: str, marked_at: str) -
     Only the (snapshot, dt) folders present are replaced. Marks are counted
     from the landed files themselves and appended after the data.
     """
-    rows = built.repartition("snapshot", "dt")
+    rows = snapshots.clustered(built, ["snapshot", "dt"])
     snapshots.write_partitions(rows, landing, ["snapshot", "dt"], "json", compression="gzip")
     spark = built.sparkSession
     written = built.select("snapshot", "dt").distinct()
@@ -124,7 +124,7 @@ def restated_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     current = f"{base}/current"
     chosen = snapshots.newest_holding(landed)
     rows = snapshots.rows_of(landed, chosen).drop("snapshot")
-    snapshots.write_partitions(rows.repartition("dt"), current, ["dt"])
+    snapshots.write_partitions(snapshots.clustered(rows, ["dt"]), current, ["dt"])
     cur = spark.read.parquet(current).withColumn("dt", F.col("dt").cast("string"))
     return cur.groupBy("dt").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("impressions").alias("impressions"),
