@@ -111,6 +111,7 @@ def person_measures(touch_rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(F.when(is_impression() & _feed(), F.col("feed_position"))).alias("feed_pos_sum"),
         F.count(F.when(is_impression() & _feed(), F.col("feed_position"))).alias("feed_pos_n"),
         _count_if(is_click() & _social()).alias("u_social_click"),
+        F.sum(F.when(_social(), F.col("cost"))).alias("social_spend"),
     )
     known = F.col("user_id").isNotNull()
     sums = [
@@ -124,6 +125,7 @@ def person_measures(touch_rows: DataFrame, keys: list[str]) -> DataFrame:
     return per_user.groupBy(*keys).agg(
         *sums,
         F.sum("spend").alias("spend"),
+        F.coalesce(F.sum("social_spend"), F.lit(0.0)).alias("social_spend"),
         F.count_if(known & (F.col("impressions") > 0)).alias("reach"),
         F.count_if(known & (F.col("clicks") > 0)).alias("unique_clicks"),
         F.count_if(known & (F.col("inline_link_clicks") > 0)).alias("unique_inline_link_clicks"),

@@ -143,3 +143,10 @@ def scope_filter(spark: SparkSession, root: str, since: str = SCOPE_DAY, until:
 def status_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Per touched ad and day, the status the catalog showed at the end of the day."""
     return analytics.status_as_of(_events(spark, root), _catalog(spark, root))
+
+
+def full_insights_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 48 report columns per kept ad, day, device and placement, computed from events."""
+    from adtide.operators.full_report import full_report
+
+    return full_report(_events(spark, root), _catalog(spark, root), read_table(spark, root, "ad_accounts"))
