@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from adtide.operators import analytics, quality, snapshot_build, snapshots
 from adtide.schema import declared_schema
 from adtide.sources import raw_json
+from adtide.sources.catalog_tables import register_current_table
 from adtide.sources.tables import read_table, run_dir
 
 # The delivery compared or published by default, and the as-of date of the current table.
@@ -51,9 +52,11 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot: str = PUBLISH_SNA
     raw = _insights(spark, root)
     current = run_dir(spark, "current")
     snapshots.publish_latest(raw.where(F.col("snapshot") < snapshot), current)
-    snapshots.publish_snapshot(spark, raw, snapshot, current)
+    table = f"current_report_{current.rstrip('/').rsplit('/', 1)[-1][:12]}"
+    register_current_table(spark, table, current)
+    snapshots.publish_snapshot(spark, raw, snapshot, current, table=table)
     dates = raw.where(F.col("snapshot") == snapshot).select("dt").distinct()
-    return snapshots.read_current(spark, current).join(dates, "dt", "left_semi").select(*snapshots.CURRENT_COLUMNS)
+    return spark.table(table).join(dates, "dt", "left_semi").select(*snapshots.CURRENT_COLUMNS)
 
 
 def gated_publish(spark: SparkSession, root: str) -> DataFrame:
