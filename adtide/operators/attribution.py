@@ -143,24 +143,21 @@ def _window_sets() -> dict[str, Column]:
     return sets
 
 
-def action_arrays_from_credits(credits: DataFrame) -> DataFrame:
-    """The report's three action arrays per grain from credited conversions.
-
-    Per (grain, action type, user) the conversions of each window set are
-    counted and their values summed; a second stage adds them up and counts
-    the users, and a third gathers the at most one struct per action type
-    of a grain into sorted arrays.
-    """
-    from adtide.schema import AMOUNT_STRUCT_FIELDS, COUNT_STRUCT_FIELDS
-
+def _per_user_type(credits: DataFrame) -> DataFrame:
+    """Per (grain, action type, user): conversions and value sums of each window set."""
     sets = _window_sets()
-    keys = GRAIN + ["action_type"]
-    per_user = credits.groupBy(*keys, "user_id").agg(
+    return credits.groupBy(*GRAIN, "action_type", "user_id").agg(
         *[F.count_if(cond).alias(f"n_{name}") for name, cond in sets.items()],
         *[F.sum(F.when(cond, F.col("action_value"))).alias(f"s_{name}") for name, cond in sets.items()],
         F.count("action_value").alias("valued"),
     )
-    per_type = per_user.groupBy(*keys).agg(
+
+
+def _arrays_from_per_user(per_user: DataFrame) -> DataFrame:
+    from adtide.schema import AMOUNT_STRUCT_FIELDS, COUNT_STRUCT_FIELDS
+
+    sets = _window_sets()
+    per_type = per_user.groupBy(*GRAIN, "action_type").agg(
         *[F.sum(f"n_{name}").cast("int").alias(f"n_{name}") for name in sets],
         *[F.count_if(F.col(f"n_{name}") > 0).cast("int").alias(f"u_{name}") for name in sets],
         *[F.sum(f"s_{name}").alias(f"s_{name}") for name in sets],
@@ -177,7 +174,6 @@ def action_arrays_from_credits(credits: DataFrame) -> DataFrame:
         F.col("action_type") if f == "action_type" else F.col(f"s_{f}").alias(f)
         for f in AMOUNT_STRUCT_FIELDS
     ])
-    by_type = F.struct("action_type")
     grouped = per_type.groupBy(*GRAIN).agg(
         F.array_sort(F.collect_list(F.struct(F.col("action_type").alias("k"), counts("n").alias("s")))).alias("a"),
         F.array_sort(F.collect_list(F.struct(F.col("action_type").alias("k"), counts("u").alias("s")))).alias("u"),
@@ -185,7 +181,6 @@ def action_arrays_from_credits(credits: DataFrame) -> DataFrame:
             F.when(F.col("valued") > 0, F.struct(F.col("action_type").alias("k"), amounts.alias("s")))
         )).alias("v"),
     )
-    del by_type
     values = F.transform("v", lambda x: x["s"])
     return grouped.select(
         *GRAIN,
@@ -195,6 +190,70 @@ def action_arrays_from_credits(credits: DataFrame) -> DataFrame:
     )
 
 
+def action_arrays_from_credits(credits: DataFrame) -> DataFrame:
+    """The report's three action arrays per grain from credited conversions.
+
+    Per (grain, action type, user) the conversions of each window set are
+    counted and their values summed; a second stage adds them up and counts
+    the users, and a third gathers the at most one struct per action type
+    of a grain (five types) into sorted arrays.
+    """
+    return _arrays_from_per_user(_per_user_type(credits))
+
+
+def action_measures_from_credits(credits: DataFrame) -> DataFrame:
+    """Action arrays and totals per grain in two grouped stages, with no join.
+
+    The action types are the five known conversion types, so the first stage
+    groups by (grain, user) and keeps every (type, window set) measure as its
+    own column; the second groups by grain, sums them, counts the users per
+    column and in all, and builds one struct per type that has credits.
+    Arrays and totals thus come out of the same two shuffles.
+    """
+    from adtide.schema import AMOUNT_STRUCT_FIELDS, COUNT_STRUCT_FIELDS
+
+    sets = _window_sets()
+    types = sorted(CONVERSION_TYPES)
+    is_type = {t: F.col("action_type") == t for t in types}
+    per_user = credits.groupBy(*GRAIN, "user_id").agg(
+        *[F.count_if(is_type[t] & c).alias(f"n|{t}|{w}") for t in types for w, c in sets.items()],
+        *[F.sum(F.when(is_type[t] & c, F.col("action_value"))).alias(f"s|{t}|{w}") for t in types for w, c in sets.items()],
+        *[F.count(F.when(is_type[t], F.col("action_value"))).alias(f"valued|{t}") for t in types],
+        F.count(F.lit(1)).alias("n_all"),
+        F.sum("action_value").alias("s_all"),
+    )
+
+    def col(name: str) -> Column:
+        return F.col(f"`{name}`")
+
+    per_grain = per_user.groupBy(*GRAIN).agg(
+        *[F.sum(col(f"n|{t}|{w}")).cast("int").alias(f"n|{t}|{w}") for t in types for w in sets],
+        *[F.count_if(col(f"n|{t}|{w}") > 0).cast("int").alias(f"u|{t}|{w}") for t in types for w in sets],
+        *[F.sum(col(f"s|{t}|{w}")).alias(f"s|{t}|{w}") for t in types for w in sets],
+        *[F.sum(col(f"valued|{t}")).alias(f"valued|{t}") for t in types],
+        F.sum("n_all").alias("total_actions"),
+        F.sum("s_all").alias("total_action_value"),
+        F.count(F.lit(1)).alias("total_unique_actions"),
+    )
+
+    def struct_of(prefix: str, t: str, fields: list[str]) -> Column:
+        return F.struct(*[F.lit(t).alias(f) if f == "action_type" else col(f"{prefix}|{t}|{f}").alias(f) for f in fields])
+
+    def present(items: list[Column]) -> Column:
+        return F.filter(F.array(*items), lambda x: x.isNotNull())
+
+    actions = present([F.when(col(f"n|{t}|value") > 0, struct_of("n", t, COUNT_STRUCT_FIELDS)) for t in types])
+    uniques = present([F.when(col(f"n|{t}|value") > 0, struct_of("u", t, COUNT_STRUCT_FIELDS)) for t in types])
+    values = present([F.when(col(f"valued|{t}") > 0, struct_of("s", t, AMOUNT_STRUCT_FIELDS)) for t in types])
+    return per_grain.select(
+        *GRAIN,
+        actions.alias("actions"),
+        F.when(F.size(values) > 0, values).alias("action_values"),
+        uniques.alias("unique_actions"),
+        "total_actions", "total_action_value", "total_unique_actions",
+    )
+
+
 def action_arrays(ad_events: DataFrame, ad_catalog: DataFrame) -> DataFrame:
     """Credited conversions, their values and distinct converters per action type and window."""
     return action_arrays_from_credits(_credits_for_report(ad_events, ad_catalog))

@@ -42,9 +42,7 @@ def full_report(ad_events: DataFrame, ad_catalog: DataFrame, ad_accounts: DataFr
     credits = attribution.credited_conversions(ad_events).where(F.col("touch_type").isNotNull()).join(
         ads.select("ad_id"), "ad_id", "left_semi"
     )
-    arrays = _join_on_grain(
-        attribution.action_arrays_from_credits(credits), attribution.action_totals_from_credits(credits), "full"
-    )
+    arrays = attribution.action_measures_from_credits(credits)
     accounts = ad_accounts.select("account_id", "account_name").dropDuplicates(["account_id"])
     rows = _join_on_grain(m, arrays, "left").join(ads, "ad_id").join(accounts, "account_id", "left")
     reach = F.col("reach")

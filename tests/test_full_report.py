@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtide.plans import report_jobs
+
+from .compare import normalized
 from adtide.schema import REPORT_COLUMN_NAMES
 
 GRAIN = ["dt", "ad_id", "impression_device", "placement"]
@@ -36,6 +38,10 @@ def test_full_report_matches_component_jobs(spark, request, which):
     want = _keyed(totals.select(*GRAIN, F.col("total_actions").cast("string").alias("total_actions")), ["total_actions"])
     got = {k: v for k, v in _keyed(full, ["total_actions"]).items() if v[0] is not None}
     assert got == want
+    cols = ["actions", "action_values", "unique_actions"]
+    arrays = report_jobs.action_arrays(spark, root).select(*GRAIN, *cols)
+    credited = full.where(F.col("actions").isNotNull()).select(*GRAIN, *cols)
+    assert normalized(credited.collect()) == normalized(arrays.collect())
 
 
 def test_full_report_ratios_follow_their_parts(spark, small_dir):
