@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +14,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder that the driver and all executors share for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh folder of its own.
+    It is the session's ``spark.checkpoint.dir``; where that is unset, the
+    warehouse folder takes its place.
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="adtide-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    return found or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
