@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import curriculum, decontamination, personal_data, token_files
+from adtide.llm import curriculum, decontamination, language_id, permutation_index, personal_data, token_files, toxicity
+from adtide.llm.work import fold_of
 from adtide.sources.tables import read_table
 
 #: The id that closes each document in token files.
@@ -65,3 +66,28 @@ def training_mix(spark: SparkSession, root: str) -> DataFrame:
     return plan.withColumn("position", first).orderBy(F.col("position").asc_nulls_last(), "place").select(
         "doc.doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "position"
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones; the rest is held out."""
+    docs, held_out = read_table(spark, root, "documents"), fold_of(F.col("doc_id"), 3) == 1
+    model = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = toxicity.toxicity(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of them; the rest is held out."""
+    docs, held_out = read_table(spark, root, "documents"), fold_of(F.col("doc_id"), 3) == 1
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return permutation_index.nearest(read_table(spark, root, "embeddings"))

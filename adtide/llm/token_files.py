@@ -11,6 +11,7 @@ documents it wants, and any zstandard tool can decompress the whole file.
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,15 +35,18 @@ CHECKSUMS = 0x80
 #: The skippable frame that holds the document ids, as signed 64-bit integers.
 IDS_FRAME = 0x184D2A50
 NO_ID = -(2**63)
+#: For each byte of UTF-8 text: ASCII letters in lower case, and a line break as the blank it counts for.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
 MANIFEST = "part int, path string, n_docs bigint, n_tokens bigint"
 
 
-class SpacedEncoder:
-    """Encodes texts with a tokenizer that drops white space.
+class WordEncoder:
+    """Encodes texts with a tokenizer that lower-cases, drops white space and splits words from punctuation.
 
     Such a tokenizer treats each chunk between blanks on its own, so the ids of
-    a chunk are kept and looked up when it comes again. At most ``keep`` chunks
-    are held.
+    a chunk are kept and looked up when it comes again. A chunk of ASCII
+    letters is a single word already and needs only the tokenizer's model. At
+    most ``keep`` chunks are held.
     """
 
     def __init__(self, definition: str, keep: int = 1_000_000) -> None:
@@ -52,17 +56,24 @@ class SpacedEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _chunk(self, chunk: str) -> bytes:
-        t = self.tokenizer
-        if any(token in chunk for token in self.added):
+        if chunk in self.known:
+            return self.known[chunk]
+        t, word = self.tokenizer, chunk.isascii() and chunk.islower()
+        if word and chunk.isalpha():
+            ids = [x.id for x in t.model.tokenize(chunk)]
+        elif word and chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+            return self._chunk(chunk[:-1]) + self._chunk(chunk[-1])
+        elif any(token in chunk for token in self.added):
             ids = t.encode(chunk, add_special_tokens=False).ids
         else:
             clean = t.normalizer.normalize_str(chunk)
             ids = [x.id for piece, _ in t.pre_tokenizer.pre_tokenize_str(clean) for x in t.model.tokenize(piece)]
-        return np.asarray(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        known, chunks = self.known, text.replace("\n", " ").split(" ")
+        known, lowered = self.known, text.encode("utf-8", "replace").translate(LOWER).decode()
+        chunks = (text if any(token in lowered for token in self.added) else lowered).split(" ")
         try:
             return b"".join([known[c] for c in chunks])
         except KeyError:
@@ -74,15 +85,15 @@ class SpacedEncoder:
             return b"".join([known[c] for c in chunks])
 
 
-_ENCODERS: dict[int, SpacedEncoder] = {}
+_ENCODERS: dict[int, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> SpacedEncoder:
+def _encoder(definition: str) -> WordEncoder:
     """One encoder per worker process, so what it has seen serves later tasks too."""
     key = hash(definition)
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = SpacedEncoder(definition)
+        _ENCODERS[key] = WordEncoder(definition)
     return _ENCODERS[key]
 
 
@@ -153,8 +164,8 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, order: list
     """Encode every document and write the ids; gives the manifest, one row per file.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``definition`` is the JSON text of a tokenizer that drops white space.
-    ``end_id`` closes each document. Files follow each other in the order of
+    ``definition`` is the JSON text of a tokenizer that lower-cases, drops white
+    space and splits words from punctuation. ``end_id`` closes each document. Files follow each other in the order of
     ``order``, by default ``doc_id``. A null text counts as empty and so has
     only the end id. A null ``doc_id`` comes first. Repeated rows are written
     as often as they come. An empty table gives files without documents.

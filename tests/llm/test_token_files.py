@@ -11,9 +11,9 @@ import zstandard
 from tokenizers import Tokenizer
 
 from adtide.llm.jobs import tokenizer_definition
-from adtide.llm.token_files import SpacedEncoder, read_file, read_token_files, write_file, write_token_files
+from adtide.llm.token_files import WordEncoder, read_file, read_token_files, write_file, write_token_files
 
-TEXTS = ["Hello, world!  it's 2 days", "a b\x1cc\tΣΑΣ İ é", "", None, "<|endoftext|> x<|endoftext|>y", "word " * 5000, "\n\n", "ñ 東京"]
+TEXTS = ["Hello, world!  it's 2 days", "a b\x1cc\tΣΑΣ İ é", "", None, "<|endoftext|> x<|endoftext|>y", "<|ENDOFTEXT|> It's I'LL Don't", "A\u030a K\u0307. ab.. c,", "word " * 5000, "\n\n", "ñ 東京"]
 
 
 def whole(texts: list[str | None]) -> list[list[int]]:
@@ -22,7 +22,7 @@ def whole(texts: list[str | None]) -> list[list[int]]:
 
 
 def test_encoding_by_chunks_equals_encoding_whole_texts():
-    encoder = SpacedEncoder(tokenizer_definition(), keep=3)
+    encoder = WordEncoder(tokenizer_definition(), keep=3)
     for text, ids in zip(TEXTS, whole(TEXTS), strict=True):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == ids
 
