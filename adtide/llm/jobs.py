@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import curriculum, decontamination, language_id, permutation_index, personal_data, token_files, toxicity
+from adtide.llm import curriculum, decontamination, language_id, language_model, permutation_index, personal_data, token_files, toxicity
 from adtide.llm.work import fold_of
 from adtide.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return permutation_index.nearest(read_table(spark, root, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, learnt from nine tenths of them; the rest is held out."""
+    held_out = fold_of(F.col("doc_id"), 10) == 0
+    scored = language_model.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
