@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import curriculum, decontamination, language_id, language_model, permutation_index, personal_data, token_files, toxicity
+from adtide.llm import curriculum, decontamination, language_id, language_model, near_duplicates, permutation_index, personal_data, token_files, toxicity
 from adtide.llm.work import fold_of
 from adtide.sources.tables import read_table
 
@@ -98,3 +98,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 10) == 0
     scored = language_model.score_texts(read_table(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
