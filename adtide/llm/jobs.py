@@ -35,14 +35,19 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def token_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Write all documents as token files and read them back: each one's place, length and checksum."""
-    manifest = token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_definition(), END_ID)
+def encoded_positions(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Write documents as token files and read them back: each one's place, length and checksum."""
+    manifest = token_files.write_token_files(docs, tokenizer_definition(), END_ID, order)
     return token_files.read_token_files(manifest).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
+def token_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in token files ordered by ``doc_id``."""
+    return encoded_positions(read_table(spark, root, "documents"))
+
+
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the personal data found: counts, all spans, and a digest of those of the base kinds."""
     found = personal_data.personal_data(read_table(spark, root, "documents"))

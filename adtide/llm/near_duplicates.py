@@ -257,3 +257,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = sketches.select("doc_id", "copy").join(firsts, "copy").join(classes, "first", "left")
     named = known.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
     return named.unionByName(docs.where("doc_id is null").select(F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("bigint").alias("class_id")))
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class the document with the smallest ``doc_id`` stays.
+
+    Of repeated rows one stays. Rows without ``doc_id`` have no class and all stay.
+    """
+    keys = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
+    kept = docs.where("doc_id is not null").join(keys, "doc_id", "left_semi").select(docs.columns)
+    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
