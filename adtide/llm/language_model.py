@@ -12,11 +12,13 @@ The trie grows with the corpus and no task holds all of it. Texts are packed int
 blocks of about ``BLOCK`` bytes. A block asks once for each different context
 and byte in it. The questions go to the task that has the part of the trie
 for the context's nearest three bytes, and the answers come back to the block.
-Words are counted in the same way, for the scores of a model of single words.
+Words are counted in the same way, for the scores of a model of single words: a
+block asks for its different words in as many parts as there are blocks.
 """
 
 from __future__ import annotations
 
+import binascii
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -33,13 +35,15 @@ from adtide.llm.work import stored
 ORDER = 5
 #: The order of the longest contexts of which every task has all counts; there are at most 2 ** 24 with their followers.
 SHARED_ORDER = 2
-BLOCK = 8_000_000
+BLOCK = 16_000_000
+#: Bytes of a block whose contexts are held at a time.
+PART = 1 << 20
 #: The byte that ends a text; UTF-8 never uses it.
 END = b"\xff"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BYTE = np.uint64(8)
 
-PACKED = "block string, ids array<bigint>, lines binary, words array<binary>, seen array<bigint>, grams binary, followed binary"
+PACKED = "block bigint, ids array<bigint>, lines binary, words array<binary>, seen array<bigint>, grams binary, followed binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -105,16 +109,35 @@ def code_lengths(level: Level) -> np.ndarray:
     return chance(level.seen, level.total, level.kinds, level.below)
 
 
-def grams_of(lines: Sequence[bytes], order: int = ORDER) -> np.ndarray:
+def gram_parts(lines: Sequence[bytes], order: int = ORDER) -> Iterator[np.ndarray]:
     """Every byte of the lines and their ends, each with the ``order`` bytes before it; ends stand before a line."""
     text = np.frombuffer(END * order + b"".join([line + END * order for line in lines]), np.uint8)
-    wide = text.astype(np.uint64)
-    grams = wide[order:].copy()
-    for back in range(1, order + 1):
-        grams |= wide[order - back : len(wide) - back] << np.uint64(8 * (order + 1 - back))
     # Of the ends after a line only the first is a part of it.
     runs = np.array([[len(line) + 1, order - 1] for line in lines], int).reshape(-1)
-    return grams[np.repeat(np.tile([True, False], len(lines)), runs)]
+    kept = np.repeat(np.tile([True, False], len(lines)), runs)
+    for start in range(0, len(kept), PART):
+        wide = text[start : start + PART + order].astype(np.uint64)
+        grams = wide[order:].copy()
+        for back in range(1, order + 1):
+            grams |= wide[order - back : len(wide) - back] << np.uint64(8 * (order + 1 - back))
+        yield grams[kept[start : start + PART]]
+
+
+def counted_grams(lines: Sequence[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams of the lines, sorted, and how often each is there."""
+    parts = [np.unique(part, return_counts=True) for part in gram_parts(lines, order)]
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    grams, place = np.unique(np.concatenate([part for part, _ in parts]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([count for _, count in parts]), len(grams)).astype(np.int64)
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor().compress(numbers.tobytes())
+
+
+def _decompressed(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
 def _packed(documents: list[tuple[int | None, bytes, bool]]) -> pa.RecordBatch:
@@ -122,19 +145,19 @@ def _packed(documents: list[tuple[int | None, bytes, bool]]) -> pa.RecordBatch:
     for _, line, learn in documents:
         found = [*line.split(), b""]
         words.update(found if learn else dict.fromkeys(found, 0))
-    learnt, seen = np.unique(grams_of([line for _, line, learn in documents if learn]), return_counts=True)
-    grams = np.union1d(learnt, grams_of([line for _, line, learn in documents if not learn]))
+    learnt, seen = counted_grams([line for _, line, learn in documents if learn])
+    grams = np.union1d(learnt, counted_grams([line for _, line, learn in documents if not learn])[0])
     followed = np.zeros(len(grams), np.int64)
     followed[np.searchsorted(grams, learnt)] = seen
     lines = zstandard.ZstdCompressor().compress(b"\n".join([line for _, line, _ in documents]))
     row = {
-        "block": uuid.uuid4().hex,
+        "block": uuid.uuid4().int >> 65,
         "ids": [key for key, _, _ in documents],
         "lines": lines,
-        "words": list(words),
-        "seen": list(words.values()),
-        "grams": grams.tobytes(),
-        "followed": followed.tobytes(),
+        "words": sorted(words),
+        "seen": [words[word] for word in sorted(words)],
+        "grams": _compressed(grams),
+        "followed": _compressed(followed),
     }
     kinds = {"ids": pa.list_(pa.int64()), "words": pa.list_(pa.binary()), "seen": pa.list_(pa.int64())}
     return pa.RecordBatch.from_arrays([pa.array([value], kinds.get(name)) for name, value in row.items()], list(row))
@@ -155,21 +178,56 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(held)
 
 
-def _numbers(column: pa.Array, kind: type = np.uint64) -> np.ndarray:
-    """The numbers that all byte strings of a column hold, one after the other."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _strings(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The numbers as byte strings, cut at ``bounds``."""
     offsets = (bounds * numbers.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(numbers))])
 
 
+def word_parts(words: Sequence[bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that each word is counted in, and the order of the words by part."""
+    part = np.array([binascii.crc32(word) % parts for word in words])
+    return part, np.argsort(part, kind="stable")
+
+
+def _word_questions(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, seen in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                part, order = word_parts(words, parts)
+                found, starts = np.unique(part[order], return_index=True)
+                cuts = np.split(order, starts[1:])
+                columns = {
+                    "block": pa.array([block] * len(found), pa.int64()),
+                    "part": found,
+                    "words": [zstandard.compress(b"\n".join([words[at] for at in cut])) for cut in cuts],
+                    "seen": [_compressed(np.array(seen, np.int64)[cut]) for cut in cuts],
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
+def _word_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the words of each question were learnt; a last row without a block has the sum and number of all learnt words."""
+    held, totals = [batch for batch in batches if batch.num_rows], Counter()
+    kinds = {"block": pa.int64(), "part": pa.int64(), "counts": pa.binary(), "tokens": pa.int64(), "kinds": pa.int64()}
+    for batch in held:
+        for words, seen in zip(batch["words"].to_pylist(), batch["seen"].to_pylist(), strict=True):
+            for word, count in zip(zstandard.decompress(words).split(b"\n"), _decompressed(seen, np.int64).tolist(), strict=True):
+                totals[word] += count
+    for batch in held:
+        counts = [_compressed(np.array([totals[word] for word in zstandard.decompress(words).split(b"\n")])) for words in batch["words"].to_pylist()]
+        empty = pa.nulls(batch.num_rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(counts), empty, empty], list(kinds))
+    size = [None, None, None, totals.total(), sum(count > 0 for count in totals.values())]
+    yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(size, kinds.values(), strict=True)], list(kinds))
+
+
 def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for grams, followed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found, seen = np.frombuffer(grams, np.uint64), np.frombuffer(followed, np.int64)
+            found, seen = _decompressed(grams), _decompressed(followed, np.int64)
             for _ in range(ORDER - SHARED_ORDER):
                 found = shorter(found)
             short, place = np.unique(found, return_inverse=True)
@@ -181,10 +239,10 @@ def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, grams, followed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found, seen = np.frombuffer(grams, np.uint64), np.frombuffer(followed, np.int64)
+            found, seen = _decompressed(grams), _decompressed(followed, np.int64)
             route = (found >> np.uint64(8 * (ORDER - SHARED_ORDER))).astype(np.int64)
             bounds = np.append(np.flatnonzero(np.append(True, route[1:] != route[:-1])), len(route))
-            columns = [pa.array([block] * (len(bounds) - 1)), pa.array(route[bounds[:-1]]), _strings(found, bounds), _strings(seen.astype(np.uint32), bounds)]
+            columns = [pa.array([block] * (len(bounds) - 1), pa.int64()), pa.array(route[bounds[:-1]]), _strings(found, bounds), _strings(seen.astype(np.uint32), bounds)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "route", "grams", "followed"])
 
 
@@ -209,14 +267,17 @@ def _answers(short: Callable[[], Level]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _scores(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _scores(total: int, kinds: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
+        row = block.drop_columns("counts").to_pylist()[0]
         lines = zstandard.ZstdDecompressor().decompress(row["lines"]).split(b"\n")
-        lengths = np.frombuffer(b"".join(answers.sort_by("route")["lengths"].to_pylist()), np.float32)
-        chances = lengths[np.unique(grams_of(lines), return_inverse=True)[1]].astype(float)
-        scores = np.add.reduceat(chances, np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]))
-        counts = dict(zip(row["words"], (c["seen"] for c in sorted(row["counts"], key=lambda c: c["place"])), strict=True))
+        lengths, grams = np.frombuffer(b"".join(answers.sort_by("route")["lengths"].to_pylist()), np.float32), _decompressed(row["grams"])
+        chances = np.concatenate([lengths[np.searchsorted(grams, part)] for part in gram_parts(lines)])
+        scores = np.add.reduceat(chances, np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]), dtype=float)
+        words = sorted({b"", *(word for line in lines for word in line.split())})
+        answered = sorted(block["counts"].to_pylist()[0], key=lambda answer: answer["part"])
+        seen = np.concatenate([_decompressed(answer["counts"], np.int64) for answer in answered])
+        counts = dict(zip([words[at] for at in word_parts(words, parts)[1]], seen.tolist(), strict=True))
         found = [np.array([counts[word] for word in [*line.split(), b""]]) for line in lines]
         columns = {
             "doc_id": pa.array(row["ids"], pa.int64()),
@@ -252,18 +313,19 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     packed = stored(rows.mapInArrow(_pack, PACKED), "packed-texts")
     blocks = max(1, packed.count())
 
-    words = packed.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "word")).select("block", "place", "word.*")
-    totals = stored(words.groupBy("words").agg(F.sum("seen").alias("total")), "word-counts")
-    size = totals.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.count_if(F.col("total") > 0).alias("kinds")).first()
-    counted = words.join(totals, "words").groupBy("block").agg(F.collect_list(F.struct("place", F.col("total").alias("seen"))).alias("counts"))
+    words = packed.select("block", "words", "seen").mapInArrow(_word_questions(blocks), "block bigint, part bigint, words binary, seen binary")
+    answered = words.repartition(blocks, "part").mapInArrow(_word_answers, "block bigint, part bigint, counts binary, tokens bigint, kinds bigint")
+    answered = stored(answered, "word-counts")
+    size = answered.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("tokens", "kinds"))).first()
+    counted = answered.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("counts"))
 
     short = packed.select("grams", "followed").mapInArrow(_short_counts, "gram bigint, seen bigint").groupBy("gram").agg(F.sum("seen").alias("seen"))
     table = short.orderBy("gram").toArrow()
     shared = spark.sparkContext.broadcast((table["gram"].to_numpy().astype(np.uint64), table["seen"].to_numpy()))
-    questions = packed.select("block", "grams", "followed").mapInArrow(_questions, "block string, route bigint, grams binary, followed binary")
+    questions = packed.select("block", "grams", "followed").mapInArrow(_questions, "block bigint, route bigint, grams binary, followed binary")
     answers = questions.repartition(blocks, "route").mapInArrow(
-        _answers(lambda: trie(*shared.value, SHARED_ORDER + 1)), "block string, route bigint, lengths binary"
+        _answers(lambda: trie(*shared.value, SHARED_ORDER + 1)), "block bigint, route bigint, lengths binary"
     )
-    asked = packed.select("block", "ids", "lines", "words").join(counted, "block").groupBy("block")
-    scored = asked.cogroup(answers.groupBy("block")).applyInArrow(_scores(size.tokens, size.kinds), SCORES)
+    asked = packed.select("block", "ids", "lines", "grams").join(counted, "block").groupBy("block")
+    scored = asked.cogroup(answers.groupBy("block")).applyInArrow(_scores(size.tokens, size.kinds, blocks), SCORES)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
