@@ -250,9 +250,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kind = "band bigint, doc_id bigint, signature binary, other bigint"
     near = stored(members.mapInArrow(_elect, kind), "local-leaders")
     far = near.where("other is null").select("band", "doc_id", "signature").repartition("band").mapInArrow(_elect, kind)
-    pairs = near.unionByName(far).where("doc_id <> other").select("doc_id", "other").distinct()
+    pairs = stored(near.unionByName(far).where("doc_id <> other").select("doc_id", "other").distinct(), "pairs")
 
-    verified = _paired(stored(pairs, "pairs"), texts).mapInArrow(_verify, "doc_id bigint, other bigint")
+    # Few texts are in a pair, so only those are moved to their partners.
+    paired = stored(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "paired")
+    compared = stored(texts.join(paired, "doc_id", "left_semi"), "compared-texts")
+    verified = _paired(pairs, compared).mapInArrow(_verify, "doc_id bigint, other bigint")
     classes = components(verified).withColumnRenamed("doc_id", "first")
     known = sketches.select("doc_id", "copy").join(firsts, "copy").join(classes, "first", "left")
     named = known.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
