@@ -11,6 +11,14 @@ from adtide.functions.paths import day_text
 from adtide.schema import CONVERSION_TYPES, TOUCH_TYPES
 
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def micros(ts: str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone, whatever the session's time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})")
+
+
 def normalized_type(c: Column) -> Column:
     """Event type with surrounding white space removed, lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -40,7 +48,7 @@ def clean_events(
     if columns is not None:
         wanted = ["event_id", "event_type", "dt"] + [c for c in columns if c not in ("event_id", "event_type", "dt")]
         df = df.select(*wanted)
-    return df.dropDuplicates(["event_id"])
+    return df.distinct()
 
 
 def touches(ad_events: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

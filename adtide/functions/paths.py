@@ -27,8 +27,8 @@ def key_value(seg: Column, *keys: str) -> Column:
     out = None
     for k in keys:
         prefix = f"{k}="
-        branch = F.when(seg.startswith(prefix), F.substring(seg, len(prefix) + 1, 1 << 20))
-        out = branch if out is None else out.when(seg.startswith(prefix), F.substring(seg, len(prefix) + 1, 1 << 20))
+        branch = F.when(seg.startswith(prefix), F.substr(seg, F.lit(len(prefix) + 1)))
+        out = branch if out is None else out.when(seg.startswith(prefix), F.substr(seg, F.lit(len(prefix) + 1)))
     return out
 
 

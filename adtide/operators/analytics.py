@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtide.functions.events import clean_events, is_click, is_impression, normalized_type, spend_sum, touches
+from adtide.functions.events import clean_events, is_click, is_impression, micros, normalized_type, spend_sum, touches
 from adtide.functions.paths import day_text
 from adtide.operators.catalog import kept_ads, latest_catalog, status_kept
 
@@ -132,9 +132,7 @@ def approx_daily_reach(ad_events: DataFrame, ad_catalog: DataFrame, rsd: float =
 def late_arrival_profile(ad_events: DataFrame) -> DataFrame:
     """Per event day and delay bucket: events and their greatest delay in seconds."""
     first = ad_events.groupBy("event_id").agg(F.min("ts").alias("ts"), F.min("received_at").alias("received_at"))
-    delay = (
-        F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
-    ) / F.lit(1e6)
+    delay = (micros("received_at") - micros("ts")) / F.lit(1e6)
     d = first.select(day_text(F.col("ts")).alias("dt"), delay.alias("delay"))
     bucket = (
         F.when(F.col("delay") < 0, "early")

@@ -25,16 +25,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtide.functions.events import clean_events
+from adtide.functions.events import clean_events, micros
 from adtide.schema import ATTRIBUTION_DAYS, CONVERSION_TYPES, TOUCH_TYPES
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def micros(ts: str) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})")
-
 
 def _touch_struct() -> Column:
     return F.struct(

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtide.functions.events import micros
 from adtide.functions.paths import DATA_SUFFIX, MARKER_SUFFIX, dt_of, is_data_file, snapshot_of
 
 LOOKBACK_DAYS = 28
@@ -277,9 +278,7 @@ def run_durations(run_log: DataFrame) -> DataFrame:
     first_end = j.groupBy("execution_id", "api_id", "started_at").agg(F.min("end_at").alias("ended_at"))
     # A run whose only ends precede its start lost its rows in the filter above.
     out = starts.join(first_end.select("execution_id", "ended_at"), "execution_id", "left")
-    seconds = (
-        F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
-    ) / F.lit(1e6)
+    seconds = (micros("ended_at") - micros("started_at")) / F.lit(1e6)
     return out.select(
         "execution_id", "api_id", "started_at", "ended_at", seconds.alias("seconds"),
         F.col("ended_at").isNull().alias("open"),
@@ -318,6 +317,14 @@ def completed_dates(commit_marks: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_marks(connectors: DataFrame, snapshot: str, at: str) -> DataFrame:
+    """The marks, without a data date, that say each connector's whole snapshot is there."""
+    return connectors.select(
+        F.col("api_id").alias("writer_id"), F.lit(snapshot).alias("snapshot"), F.lit(None).cast("string").alias("dt"),
+        F.lit(at).cast("timestamp_ntz").alias("marked_at"),
+    )
+
+
 def staged_paths(snapshot: str, dt: Column) -> dict[str, Column]:
     """Data, marker and legacy paths of one data date in a snapshot."""
     return {

@@ -315,6 +315,36 @@ def field_projection(insights: DataFrame) -> DataFrame:
     return insights.select(*cols, "snapshot", "dt")
 
 
+def return_on_ad_spend(insights: DataFrame) -> DataFrame:
+    """Per campaign, action type and attribution window: conversions and their value against the campaign's spend.
+
+    Counts the rows of the newest snapshot of each date; rows delivered twice
+    count once. Spend covers all rows of the campaign, also those without actions.
+    """
+    windows = ["1d_click", "7d_click", "28d_click", "1d_view", "7d_view", "28d_view"]
+    rows = rows_of(insights, newest_holding(insights)).distinct()
+    spend = rows.groupBy("campaign_id").agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
+    found = []
+    for measure in ("actions", "action_values"):
+        elements = rows.select("campaign_id", F.explode(measure).alias("e")).where("e is not null")
+        per_window = F.explode(F.array(*[
+            F.struct(F.lit(w).alias("attribution_window"), F.col(f"e.`{w}`").cast("double").alias(measure)) for w in windows
+        ]))
+        found.append(elements.select("campaign_id", "e.action_type", per_window.alias("w")).select("campaign_id", "action_type", "w.*"))
+    grain = ["campaign_id", "action_type", "attribution_window"]
+    sums = found[0].unionByName(found[1], allowMissingColumns=True).groupBy(*grain).agg(
+        F.coalesce(F.sum("actions"), F.lit(0)).cast("bigint").alias("actions"),
+        F.coalesce(F.sum("action_values"), F.lit(0.0)).alias("action_value"),
+    )
+    spend = spend.withColumnRenamed("campaign_id", "campaign")
+    out = sums.join(spend, F.col("campaign_id").eqNullSafe(F.col("campaign")))
+    return out.select(
+        *grain, "spend", "actions", "action_value",
+        F.expr("spend / nullif(actions, 0)").alias("cost_per_action"),
+        F.expr("action_value / nullif(spend, 0)").alias("return_on_spend"),
+    )
+
+
 def action_array_flatten(insights: DataFrame) -> DataFrame:
     """One row per element of the three action arrays, measures as double, matched by name."""
     fields = ["value", "1d_click", "7d_click", "28d_click", "1d_view", "7d_view", "28d_view"]

@@ -2,8 +2,8 @@
 
 Each job takes a SparkSession, the folder holding the ledger tables and the
 run date (default: the date the tables were last run on), and returns a
-DataFrame. Jobs that must change the ledger return the rows to append; the
-``append_*`` helpers write them.
+DataFrame. The input tables are never changed: what a job appends to the
+ledger, its transition log or the marks goes to tables in a new run folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.operators import ledger
-from adtide.sources.tables import read_table
+from adtide.sources.tables import read_table, run_dir, saved
 
 RUN_DATE = "2026-04-01"
 # The moment the ledger was read on the run date, for stuck-work checks.
@@ -32,8 +32,11 @@ def _marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_seed(spark: SparkSession, root: str, run_date: str = RUN_DATE, lookback_days: int = ledger.LOOKBACK_DAYS) -> DataFrame:
-    """The run date's new ledger rows, one per connector and look-back date not yet seeded today."""
-    return ledger.ledger_seed(_calls(spark, root), run_date, lookback_days)
+    """The run date's new ledger rows, one per connector and look-back date not yet seeded today, appended to the ledger."""
+    base = run_dir(spark, "seeded")
+    seed = saved(ledger.ledger_seed(_calls(spark, root), run_date, lookback_days), f"{base}/seed")
+    append_seed(seed, f"{base}/ledger", run_date)
+    return seed
 
 
 def append_seed(seed: DataFrame, ledger_path: str, created_at: str) -> None:
@@ -72,8 +75,11 @@ def staged_file_match(spark: SparkSession, root: str, run_date: str = RUN_DATE)
 
 
 def completed_union(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Ids to record as downloaded: recovered from marks and freshly downloaded."""
-    return ledger.completed_union(_calls(spark, root), _marks(spark, root), _transitions(spark, root), run_date)
+    """Ids recovered from marks and freshly downloaded; the end of each one's download is recorded."""
+    base = run_dir(spark, "completed")
+    ids = saved(ledger.completed_union(_calls(spark, root), _marks(spark, root), _transitions(spark, root), run_date), f"{base}/ids")
+    record_transitions(ids.select("call_id").distinct(), "download", "end", READ_AT, f"{base}/transitions")
+    return ids
 
 
 def record_transitions(ids: DataFrame, stage: str, phase: str, at: str, log_path: str) -> None:
@@ -96,8 +102,11 @@ def stuck_calls(spark: SparkSession, root: str, at: str = READ_AT) -> DataFrame:
 
 
 def day_completion(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Per connector, whether downloads and uploads are finished for the run date."""
-    return ledger.day_completion(_calls(spark, root), run_date)
+    """Per connector, whether downloads and uploads are finished for the run date; finished ones get their snapshot mark."""
+    base = run_dir(spark, "day-completion")
+    days = saved(ledger.day_completion(_calls(spark, root), run_date), f"{base}/connectors")
+    ledger.snapshot_marks(days.where("finished"), run_date, READ_AT).write.parquet(f"{base}/marks")
+    return days
 
 
 def run_metrics(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -116,8 +125,12 @@ def ledger_backlog(spark: SparkSession, root: str, run_date: str = RUN_DATE) ->
 
 
 def resume_after_stop(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    """After an interrupted run: the dates to fetch again and those only to record."""
-    return ledger.resume_after_stop(_calls(spark, root), _marks(spark, root), run_date)
+    """After an interrupted run: the dates to fetch again, whose start is recorded, and those whose end only was missing."""
+    base = run_dir(spark, "resumed")
+    work = saved(ledger.resume_after_stop(_calls(spark, root), _marks(spark, root), run_date), f"{base}/work")
+    record_transitions(work.where("action = 'recover'"), "download", "end", READ_AT, f"{base}/transitions")
+    record_transitions(work.where("action = 'fetch'"), "download", "start", READ_AT, f"{base}/transitions")
+    return work
 
 
 def completed_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -59,21 +59,20 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot: str = PUBLISH_SNA
     return spark.table(table).join(dates, "dt", "left_semi").select(*snapshots.CURRENT_COLUMNS)
 
 
-def gated_publish(spark: SparkSession, root: str) -> DataFrame:
+def gated_publish(spark: SparkSession, root: str, floors: quality.VolumeFloors = quality.VolumeFloors()) -> DataFrame:
     """Parse raw deliveries, gate each snapshot, publish the passing ones in order, read back.
 
-    Only the gate's verdicts reach the driver; failing snapshots are left out
-    of the publish and keep their codes in the gate table.
+    Failing snapshots are left out of the publish; the table ``gate`` beside the
+    current table has every snapshot's codes. Where none passes, the current
+    table is written without rows.
     """
     lines = read_table(spark, root, "report_lines")
-    gate = quality.quality_gate(read_table(spark, root, "file_listing"), lines)
-    passing = [r.snapshot for r in gate.where(F.col("passed")).select("snapshot").collect()]
-    if not passing:
-        return spark.createDataFrame([], declared_schema(("dt",)))
-    parsed = raw_json.parse_report(lines).where(F.col("snapshot").isin(passing))
-    current = run_dir(spark, "gated-current")
-    snapshots.publish_latest(parsed.select(*snapshots.CURRENT_COLUMNS, "snapshot"), current)
-    return snapshots.read_current(spark, current)
+    base = run_dir(spark, "gated")
+    quality.quality_gate(read_table(spark, root, "file_listing"), lines, floors).write.parquet(f"{base}/gate")
+    passing = spark.read.parquet(f"{base}/gate").where(F.col("passed")).select("snapshot")
+    parsed = raw_json.parse_report(lines).join(passing, "snapshot", "left_semi").select(*snapshots.CURRENT_COLUMNS, "snapshot")
+    snapshots.publish_latest(parsed, f"{base}/current")
+    return spark.read.schema(parsed.drop("snapshot").schema).parquet(f"{base}/current")
 
 
 def jsonl_gzip_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -140,6 +139,11 @@ def field_projection(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.field_projection(_insights(spark, root))
 
 
+def return_on_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per action and return on spend per campaign, action type and attribution window."""
+    return snapshots.return_on_ad_spend(read_table(spark, root, "insights"))
+
+
 def action_array_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per action array element of the raw table."""
     return snapshots.action_array_flatten(_insights(spark, root))

@@ -27,3 +27,9 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/adtide/{purpose}/{uuid.uuid4().hex}"
+
+
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a Parquet table and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
