@@ -15,9 +15,9 @@ def test_pipeline_drops_what_it_should_and_keeps_the_rest(spark, scratch_dir):
     def text(n: int = 60) -> str:
         return " ".join(rng.choices(words, k=n))
 
-    clean = {key: text() for key in range(100)}
+    clean = {key: text() for key in [*range(100), *range(1000, 2000)]}
     # "vilestscum" stands for an insult; the word is made up for the test.
-    toxic = {key: f"{text(30)} vilestscum horridfool {text(30)}" for key in range(100, 200)}
+    toxic = {key: f"{text(30)} vilestscum horridfool {text(30)}" for key in [*range(100, 200), *range(2000, 3000)]}
     copies = {200 + key: clean[key] for key in range(10)} | {210: clean[20] + " more"}
     question = text(15)
     leaked = {300: f"{text()} {question.upper()} {text()}"}
