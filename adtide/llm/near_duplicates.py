@@ -13,6 +13,11 @@ with the leaders of the band, and those that look alike are verified by exact
 multiset overlap. A text very like a leader doesn't lead, so a large group of
 copies needs a few comparisons for each member, not all pairs. Leaders are first
 chosen where the texts lie, and only they move on.
+
+Two texts can be near copies of each other while neither is one of a leader. So
+texts that share a band and are still in different classes are compared too:
+first each with the most similar text of every other class, which joins most
+classes that belong together, then all that look alike.
 """
 
 from __future__ import annotations
@@ -180,6 +185,40 @@ def _elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(columns, ["band", "doc_id", "signature", "other"]).to_batches(10_000)
 
 
+def _across(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of texts that share a band and look alike, but are in different classes.
+
+    With ``nearest``, a text is paired only with the most similar text of each class.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held).sort_by([("band", "ascending"), ("class_id", "ascending"), ("doc_id", "ascending")])
+        band, group, ids = (rows[name].to_numpy() for name in ("band", "class_id", "doc_id"))
+        signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        new_band = np.append(True, band[1:] != band[:-1])
+        starts = np.append(np.flatnonzero(new_band | np.append(True, group[1:] != group[:-1])), len(band))
+        ends = np.append(np.flatnonzero(new_band), len(band))
+        for low, high in zip(starts[:-1], starts[1:], strict=True):
+            end = ends[np.searchsorted(ends, low, "right")]
+            if high == end:
+                continue
+            found = []
+            for at in range(low, high):
+                agree = (signature[high:end] == signature[at]).mean(axis=1)
+                alike = np.flatnonzero(agree >= ALIKE)
+                if nearest:
+                    alike = alike[np.lexsort((-agree[alike], group[high + alike]))]
+                    alike = alike[np.unique(group[high + alike], return_index=True)[1]]
+                found.append(np.stack([np.full(len(alike), ids[at]), ids[high + alike]]))
+            pairs = np.concatenate(found, axis=1)
+            yield from pa.table([pairs.max(axis=0), pairs.min(axis=0)], ["doc_id", "other"]).to_batches(10_000)
+
+    return run
+
+
 def overlap(left: Sequence[list[bytes]], right: Sequence[list[bytes]]) -> np.ndarray:
     """Weighted Jaccard similarity of each text on the left with the one in the same place on the right."""
     (a, a_count), (b, b_count) = shingles(left), shingles(right)
@@ -226,6 +265,22 @@ def _paired(found: DataFrame, texts: DataFrame) -> DataFrame:
     return found.join(first, "doc_id").join(second, "other").select("doc_id", "other", "left", "right")
 
 
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts overlap enough. Few texts are in a pair, so only those are moved to their partners."""
+    paired = stored(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "paired")
+    compared = stored(texts.join(paired, "doc_id", "left_semi"), "compared-texts")
+    return _paired(pairs, compared).mapInArrow(_verify, "doc_id bigint, other bigint")
+
+
+def _pairs_across(members: DataFrame, classes: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs from ``_across``, of texts with the bands they ``met`` others in. Bands within one class are left where they are."""
+    known = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    known = stored(known.select("doc_id", "class_id", "signature", "met"), "members")
+    several = known.select(F.explode("met").alias("band"), "class_id").groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    rows = known.select(F.explode("met").alias("band"), "doc_id", "class_id", "signature").join(several.where("low < high").select("band"), "band")
+    return rows.repartition("band").mapInArrow(_across(nearest), "doc_id bigint, other bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document; documents of a class are near copies of each other.
 
@@ -246,17 +301,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = banded.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     met = keys.join(shared, "band").groupBy("doc_id").agg(F.collect_list("band").alias("met"))
-    members = banded.select("doc_id", "signature").join(met, "doc_id").select(F.explode("met").alias("band"), "doc_id", "signature")
+    members = stored(banded.select("doc_id", "signature").join(met, "doc_id"), "meeting-texts")
     kind = "band bigint, doc_id bigint, signature binary, other bigint"
-    near = stored(members.mapInArrow(_elect, kind), "local-leaders")
+    near = members.select(F.explode("met").alias("band"), "doc_id", "signature").mapInArrow(_elect, kind)
+    near = stored(near, "local-leaders")
     far = near.where("other is null").select("band", "doc_id", "signature").repartition("band").mapInArrow(_elect, kind)
     pairs = stored(near.unionByName(far).where("doc_id <> other").select("doc_id", "other").distinct(), "pairs")
-
-    # Few texts are in a pair, so only those are moved to their partners.
-    paired = stored(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "paired")
-    compared = stored(texts.join(paired, "doc_id", "left_semi"), "compared-texts")
-    verified = _paired(pairs, compared).mapInArrow(_verify, "doc_id bigint, other bigint")
-    classes = components(verified).withColumnRenamed("doc_id", "first")
+    classes = components(_verified(pairs, texts))
+    for nearest in (True, False):
+        more = stored(_pairs_across(members, classes, nearest).join(pairs, ["doc_id", "other"], "left_anti"), "pairs")
+        classes = components(_verified(more, texts).unionByName(classes.withColumnRenamed("class_id", "other")))
+        pairs = pairs.unionByName(more)
+    classes = classes.withColumnRenamed("doc_id", "first")
     known = sketches.select("doc_id", "copy").join(firsts, "copy").join(classes, "first", "left")
     named = known.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
     return named.unionByName(docs.where("doc_id is null").select(F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("bigint").alias("class_id")))

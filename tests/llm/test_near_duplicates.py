@@ -53,6 +53,20 @@ def test_registers_agree_as_often_as_multisets_overlap():
     assert np.std(errors) < 0.07
 
 
+def classes_of_all_pairs(texts: list[str | None]) -> list[int]:
+    parent = list(range(len(texts)))
+
+    def root(at: int) -> int:
+        return at if parent[at] == at else root(parent[at])
+
+    words = [words_of((text or "").encode()) for text in texts]
+    for a in range(1, len(texts)):
+        for b in np.flatnonzero(overlap([words[a]] * a, words[:a]) >= SIMILARITY):
+            low, high = sorted((root(a), root(int(b))))
+            parent[high] = low
+    return [root(at) for at in range(len(texts))]
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     texts = made_up_texts(2, 40)
     parent = list(range(len(texts)))
@@ -71,5 +85,19 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert Counter((r.doc_id, r.class_id) for r in found) == Counter([*((k, root(k)) for k in range(len(texts))), (8, root(8)), (None, None)])
 
 
+def test_large_group_around_the_threshold_keeps_all_links(spark):
+    """Each text changes two to four words of the same made-up text, so overlaps spread around the threshold."""
+    rng = random.Random(1)
+    words = [f"word{at}" for at in range(100)]
+    places, texts = rng.sample(range(100), 20), []
+    for _ in range(400):
+        copy = list(words)
+        for at in rng.sample(places, rng.randint(2, 4)):
+            copy[at] = f"new{rng.randrange(3)}"
+        texts.append(" ".join(copy))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(classes_of_all_pairs(texts)))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
