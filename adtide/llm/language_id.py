@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.ngrams import gram_slots
+from adtide.llm.ngrams import FOLD, mixed
 
 ORDERS = (1, 2, 3)
 BITS = 13
@@ -32,11 +32,24 @@ UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def character_slots(text: str | None) -> np.ndarray:
+    """The slots of all n-grams of characters in the text's words in lower case, with one blank around each; with repeats."""
+    words = (text or "").lower().encode("utf-8", "replace").translate(FOLD).split()
+    line = np.frombuffer((b" " + b" ".join(words) + b" ").decode().encode("utf-32-le") if words else b"", np.uint32).astype(np.uint64)
+    parts, codes = [], np.zeros(len(line), np.uint64)
+    for n in range(1, min(max(ORDERS), len(line)) + 1):
+        # A character takes 21 bits, so three fit into a number.
+        codes = codes[: len(line) - n + 1] << np.uint64(21) | line[n - 1 :]
+        if n in ORDERS:
+            parts.append(mixed(codes, n) >> np.uint64(64 - BITS))
+    return np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64)
+
+
 def presence(texts: Sequence[str | None]) -> np.ndarray:
     """One row per text: 1 in the slot of each n-gram it holds, scaled to length 1."""
     rows = np.zeros((len(texts), 1 << BITS), np.float32)
     for row, text in zip(rows, texts, strict=True):
-        row[gram_slots(text, ORDERS, BITS)] = 1
+        row[character_slots(text)] = 1
         row /= max(1.0, np.sqrt(row.sum()))
     return rows
 
