@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import curriculum, decontamination, language_id, language_model, near_duplicates, permutation_index, personal_data, token_files, toxicity
+from adtide.llm import curriculum, decontamination, language_id, language_model, near_duplicates, permutation_index, personal_data, target_sampling, token_files, toxicity
 from adtide.llm.work import fold_of
 from adtide.sources.tables import read_table
 
@@ -108,3 +108,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    return target_sampling.importance_ranks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
