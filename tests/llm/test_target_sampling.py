@@ -63,4 +63,4 @@ def test_draw_equals_plain_loops(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id int, text string")
     assert importance_ranks(none, none).count() == 0
-    assert importance_ranks(spark.createDataFrame([(1, "a")], "doc_id int, text string"), none).first().weight == 0
+    assert importance_ranks(spark.createDataFrame([(1, "a")], "doc_id int, text string"), none).first().weight == math.floor(1000 * math.log(10_001 / 20_000))
