@@ -10,8 +10,6 @@ documents. A text none of whose hashes is that low keeps its lowest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -50,10 +48,9 @@ def merged_hashes(parts: list[np.ndarray]) -> np.ndarray:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each text. Null and empty texts, and those without letters or digits, share one."""
-    for batch in texts:
-        yield pd.Series([text_hashes(text).view(np.int64) for text in batch])
+    return pd.Series([text_hashes(text).view(np.int64) for text in texts], dtype=object)
 
 
 def merged(first: Column, second: Column) -> Column:
