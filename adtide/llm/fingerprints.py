@@ -11,7 +11,7 @@ documents. A text none of whose hashes is that low keeps its lowest.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -47,10 +47,10 @@ def merged_hashes(parts: list[np.ndarray]) -> np.ndarray:
     return every[every < KEPT_BELOW] if every[0] < KEPT_BELOW else every[:1]
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def fingerprint(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def fingerprint(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text. Null and empty texts, and those without letters or digits, share one."""
-    return pd.Series([text_hashes(text).view(np.int64) for text in texts], dtype=object)
+    return pa.array([text_hashes(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
 
 def merged(first: Column, second: Column) -> Column:
