@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.events import touches
-from adtide.operators import analytics, attribution, catalog, reports
-from adtide.sources.tables import read_table
+from adtide.operators import analytics, attribution, catalog, conversion_paths, levels, reports
+from adtide.sources.tables import read_table, run_dir, saved
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -150,3 +150,19 @@ def full_insights_report(spark: SparkSession, root: str) -> DataFrame:
     from adtide.operators.full_report import full_report
 
     return full_report(_events(spark, root), _catalog(spark, root), read_table(spark, root, "ad_accounts"))
+
+
+def all_levels_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures of ads, ad sets, campaigns and accounts, with and without the split by device and placement."""
+    return levels.all_levels_report(_events(spark, root), _catalog(spark, root))
+
+
+def period_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily reach summaries, and answer weekly and monthly reach on every level from them."""
+    summaries = saved(levels.reach_summaries(_events(spark, root)), run_dir(spark, "reach"))
+    return levels.period_reach(summaries, _catalog(spark, root))
+
+
+def assisted_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad and action type, the conversion paths that the ad opened, assisted and closed."""
+    return conversion_paths.assisted_conversions(_events(spark, root))

@@ -71,3 +71,29 @@ def test_frequency_quantiles_within_one_percent_of_rank(spark, request, which):
             assert ranks, (campaign, q, reported)
             slack = 0.01 * users
             assert min(abs(r - target) for r in ranks) <= max(slack, 0), (campaign, q, reported, target)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
+def test_period_reach_within_five_percent(spark, request, which):
+    root = request.getfixturevalue(which)
+    _, rows = duck_rows(root, """
+        WITH ev AS (
+            SELECT event_id, any_value(user_id) AS user_id, any_value(ad_id) AS ad_id,
+                   lower(trim(any_value(event_type))) AS event_type, any_value(ts) AS ts
+            FROM ad_events GROUP BY event_id
+        ),
+        cat AS (SELECT * FROM ad_catalog QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY updated_at DESC) = 1),
+        seen AS (
+            SELECT user_id, adset_id, campaign_id, account_id, ad_id, period, date_trunc(period, ts)::DATE AS period_start
+            FROM ev JOIN cat USING (ad_id), (VALUES ('week'), ('month')) p(period) WHERE event_type = 'impression'
+        )
+        SELECT level, entity_id, period, period_start, count(*), count(DISTINCT user_id) FROM (
+            SELECT *, unnest(['ad', 'adset', 'campaign', 'account']) AS level, unnest([ad_id, adset_id, campaign_id, account_id]) AS entity_id FROM seen
+        ) GROUP BY ALL
+    """)
+    exact = {tuple(row[:4]): row[4:] for row in rows}
+    found = {tuple(row)[:4]: tuple(row)[4:] for row in report_jobs.period_reach(spark, root).collect()}
+    assert found.keys() == exact.keys()
+    for key, (impressions, persons) in exact.items():
+        assert found[key][0] == impressions
+        assert found[key][1] == pytest.approx(persons, rel=0.05)

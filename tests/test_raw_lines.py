@@ -24,6 +24,10 @@ LINES = [
     (LEGACY, '{"unique_inline_link_clicks_ctr":"1","unique_inline_link_click_ctr":2}', None),
     (LEGACY, '[{"spend":1}]', "malformed"),
     (LEGACY, '{"spend":1}]}', "malformed"),
+    (LEGACY, '{"ad_id":"1"},{"ad_id":"2"}]', "malformed"),
+    (LEGACY, '{"ad_id":"1"},', "malformed"),
+    (LEGACY, '{"ad_id":"1"}]', "malformed"),
+    (LEGACY, '[{"ad_id":"1"},{"ad_id":"2"}', "malformed"),
 ]
 READABLE = [("1", 3.5), ("2", 2.0), ("5", None), ("6", 7.0), (None, None)]
 
