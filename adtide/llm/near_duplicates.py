@@ -8,26 +8,26 @@ points below its own count of the shingle, and a register keeps the earliest. Tw
 texts agree in a register with a chance equal to their weighted Jaccard
 similarity. Points later than what all registers are sure to hold are never made.
 
-Registers are banded. Texts that share a band are compared by their signatures
-with the leaders of the band, and those that look alike are verified by exact
-multiset overlap. A text very like a leader doesn't lead, so a large group of
-copies needs a few comparisons for each member, not all pairs. Leaders are first
-chosen where the texts lie, and only they move on.
-
-Two texts can be near copies of each other while neither is one of a leader. So
-texts that share a band and are still in different classes are compared too:
-first each with the most similar text of every other class, which joins most
-classes that belong together, then all that look alike.
+Registers are banded, and texts that share a band may be near copies. They are
+compared where they meet: first by their signatures, and where those look alike by
+exact overlap. Only links that join two classes leave the task, so a group gives
+at most one link per text, however many pairs are in it.
+
+That is done twice. At first each text goes to one of its bands only, which joins
+most classes. Then texts go to all their bands that still hold several classes.
+Large groups are split into blocks, and pairs of blocks are compared. Texts of a
+band's largest class are known to belong together, so their blocks need to meet
+only those of the other texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.llm.ngrams import FOLD, MIX, MIX_AGAIN
@@ -41,6 +41,8 @@ REGISTERS = BANDS * ROWS
 ALIKE = 0.65
 #: Texts processed at a time, in bytes.
 CHUNK = 2_000_000
+#: Texts that a task compares with others or among each other, in bytes of their elements.
+BLOCK = 32 << 20
 #: Stands for the words that a text lacks to have WORDS; no folded text holds it.
 FILLER = [b"\x01"]
 FACTOR = 0x5851F42D4C957F2D
@@ -156,86 +158,69 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leaders of each band, and the pairs of texts that look alike as ``doc_id`` and ``other``."""
-    held = [batch for batch in batches if batch.num_rows]
-    if not held:
-        return
-    rows = pa.Table.from_batches(held).sort_by([("band", "ascending"), ("doc_id", "ascending")])
-    band, ids = rows["band"].to_numpy(), rows["doc_id"].to_numpy()
-    signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-    leads, pairs = np.ones(len(band), bool), []
-    starts = np.append(np.flatnonzero(np.append(True, band[1:] != band[:-1])), len(band))
-    for start in np.flatnonzero(np.diff(starts) > 1):
-        low, high = starts[start], starts[start + 1]
-        leaders, count = np.empty(high - low, np.int64), 1
-        leaders[0] = low
-        for at in range(low + 1, high):
-            agree = (signature[leaders[:count]] == signature[at]).mean(axis=1)
-            pairs += [(ids[at], ids[leaders[other]]) for other in np.flatnonzero(agree >= ALIKE)]
-            if agree.max() >= SIMILARITY:
-                leads[at] = False
-            else:
-                leaders[count] = at
-                count += 1
-    chosen, found = rows.filter(pa.array(leads)), np.array(sorted(set(pairs)), np.int64).reshape(-1, 2)
-    leaders_found = [chosen["band"], chosen["doc_id"], chosen["signature"], pa.nulls(chosen.num_rows, pa.int64())]
-    pairs_found = [pa.nulls(len(found), pa.int64()), found[:, 0].copy(), pa.nulls(len(found), pa.binary()), found[:, 1].copy()]
-    for columns in (leaders_found, pairs_found):
-        yield from pa.table(columns, ["band", "doc_id", "signature", "other"]).to_batches(10_000)
-
-
-def _across(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of texts that share a band and look alike, but are in different classes.
-
-    With ``nearest``, a text is paired only with the most similar text of each class.
+def elements(texts: Sequence[list[bytes]]) -> list[np.ndarray]:
+    """Each text's shingles as a set of 32-bit numbers, in which a repeated shingle has a number for every time.
+
+    Two texts of ``n`` shingles share about ``n * n / 2 ** 32`` numbers by chance, too few to matter.
     """
+    shingle, count = shingles(texts)
+    time = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    number = mixed(np.repeat(shingle << np.uint64(16), count) + time.astype(np.uint64)) >> np.uint64(32)
+    text = np.repeat(shingle >> HASH_BITS, count).astype(np.int64)
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+    return [np.unique(part).astype(np.uint32) for part in np.split(number, ends[:-1])]
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held).sort_by([("band", "ascending"), ("class_id", "ascending"), ("doc_id", "ascending")])
-        band, group, ids = (rows[name].to_numpy() for name in ("band", "class_id", "doc_id"))
-        signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        new_band = np.append(True, band[1:] != band[:-1])
-        starts = np.append(np.flatnonzero(new_band | np.append(True, group[1:] != group[:-1])), len(band))
-        ends = np.append(np.flatnonzero(new_band), len(band))
-        for low, high in zip(starts[:-1], starts[1:], strict=True):
-            end = ends[np.searchsorted(ends, low, "right")]
-            if high == end:
-                continue
-            found = []
-            for at in range(low, high):
-                agree = (signature[high:end] == signature[at]).mean(axis=1)
-                alike = np.flatnonzero(agree >= ALIKE)
-                if nearest:
-                    alike = alike[np.lexsort((-agree[alike], group[high + alike]))]
-                    alike = alike[np.unique(group[high + alike], return_index=True)[1]]
-                found.append(np.stack([np.full(len(alike), ids[at]), ids[high + alike]]))
-            pairs = np.concatenate(found, axis=1)
-            yield from pa.table([pairs.max(axis=0), pairs.min(axis=0)], ["doc_id", "other"]).to_batches(10_000)
-
-    return run
-
-
-def overlap(left: Sequence[list[bytes]], right: Sequence[list[bytes]]) -> np.ndarray:
-    """Weighted Jaccard similarity of each text on the left with the one in the same place on the right."""
-    (a, a_count), (b, b_count) = shingles(left), shingles(right)
-    both, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-
-    def total(shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
-        return np.bincount((shingle >> HASH_BITS).astype(np.int64), count, len(left))
-
-    shared = total(both, np.minimum(a_count[in_a], b_count[in_b]))
-    return shared / (total(a, a_count) + total(b, b_count) - shared)
-
-
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _chunks(batches):
-        similar = overlap([words_of(row[2]) for row in rows], [words_of(row[3]) for row in rows]) >= SIMILARITY
-        found = [row[:2] for row, keep in zip(rows, similar, strict=True) if keep]
-        yield pa.RecordBatch.from_arrays([pa.array([row[side] for row in found], pa.int64()) for side in (0, 1)], ["doc_id", "other"])
+        found = elements([words_of(row[-1]) for row in rows])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[at] for row in rows], kind) for at, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64())))]
+            + [pa.array([part.tobytes() for part in found], pa.binary())],
+            ["doc_id", "signature", "met", "elements"],
+        )
+
+
+def joining_links(group: np.ndarray, signature: np.ndarray, texts: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of near copies, as places, that join all classes of ``group`` that have such a pair."""
+    group, size = group.copy(), np.array([len(text) for text in texts])
+    numbers = np.split(np.unique(np.concatenate(texts), return_inverse=True)[1], np.cumsum(size)[:-1])
+    own = np.zeros(max(part.max() for part in numbers) + 1, bool)
+    for at in range(len(texts) - 1):
+        others = at + 1 + np.flatnonzero(group[at + 1 :] != group[at])
+        others = others[np.minimum(size[others], size[at]) >= SIMILARITY * np.maximum(size[others], size[at])]
+        others = others[(signature[others] == signature[at]).mean(axis=1) >= ALIKE]
+        if not len(others):
+            continue
+        own[numbers[at]] = True
+        shared = np.array([own[numbers[other]].sum() for other in others])
+        own[numbers[at]] = False
+        near = others[shared / (size[others] + size[at] - shared) >= SIMILARITY]
+        joined, first = np.unique(group[near], return_index=True)
+        yield from ((at, int(other)) for other in near[first])
+        group[np.isin(group, joined)] = group[at]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of each cell; a cell's rows follow each other, and only one cell is held."""
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        ids, group, signature, texts = zip(*rows, strict=True)
+        signature = np.frombuffer(b"".join(signature), np.uint8).reshape(-1, REGISTERS)
+        found = list(joining_links(np.array(group), signature, [np.frombuffer(text, np.uint32) for text in texts]))
+        return pa.RecordBatch.from_arrays([pa.array([ids[pair[side]] for pair in found], pa.int64()) for side in (0, 1)], ["doc_id", "other"])
+
+    cell, held = None, []
+    for batch in batches:
+        for *place, doc_id, group, signature, text in zip(*batch.columns, strict=True):
+            place = [part.as_py() for part in place]
+            if place != cell:
+                if len(held) > 1:
+                    yield links(held)
+                cell, held = place, []
+            held.append((doc_id.as_py(), group.as_py(), signature.as_py(), text.as_py()))
+    if len(held) > 1:
+        yield links(held)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -259,26 +244,47 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(near.unionByName(least.select("a", F.col("to").alias("b"))).distinct(), "links")
 
 
-def _paired(found: DataFrame, texts: DataFrame) -> DataFrame:
-    first = texts.select(F.col("doc_id"), F.col("text").alias("left"))
-    second = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("right"))
-    return found.join(first, "doc_id").join(second, "other").select("doc_id", "other", "left", "right")
+def _links(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links that join the classes of texts placed in the same ``band``.
+
+    ``placed`` has ``band``, ``doc_id``, ``class_id``, ``size`` and ``apart``.
+    Texts that are not ``apart`` meet only those that are, unless they share a block.
+    """
+    apart, size = F.col("apart"), F.col("size")
+
+    def blocks(side: Column) -> Column:
+        return F.greatest(F.ceil(F.coalesce(F.sum(F.when(side, size)), F.lit(0)) / BLOCK), F.lit(1))
+
+    counts = placed.groupBy("band").agg(blocks(~apart).alias("n_main"), blocks(apart).alias("n_apart"))
+    main, side = F.sequence(F.lit(0).cast("bigint"), F.col("n_main") - 1), F.sequence(F.lit(0).cast("bigint"), F.col("n_apart") - 1)
+    block = F.pmod(F.xxhash64("doc_id"), F.when(apart, F.col("n_apart")).otherwise(F.col("n_main")))
+
+    def cell(x: Column, y: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"))
 
+    with_main = F.transform(main, lambda other: cell(other, F.col("block")))
+    # Negative numbers keep the meetings of two blocks apart from those with a main block.
+    with_side = F.transform(F.filter(side, lambda other: other != F.col("block")), lambda other: cell(-1 - F.least(other, "block"), F.greatest(other, "block")))
+    cells = F.when(apart, F.concat(with_main, with_side)).otherwise(F.transform(side, lambda other: cell(F.col("block"), other)))
+    dealt = placed.join(counts, "band").withColumn("block", block).select("band", "doc_id", "class_id", F.inline(cells))
+    rows = dealt.join(members.select("doc_id", "signature", "elements"), "doc_id").repartition("band", "x", "y").sortWithinPartitions("band", "x", "y", "doc_id")
+    return rows.select("band", "x", "y", "doc_id", "class_id", "signature", "elements").mapInArrow(_compare, "doc_id bigint, other bigint")
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts overlap enough. Few texts are in a pair, so only those are moved to their partners."""
-    paired = stored(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "paired")
-    compared = stored(texts.join(paired, "doc_id", "left_semi"), "compared-texts")
-    return _paired(pairs, compared).mapInArrow(_verify, "doc_id bigint, other bigint")
 
+def _classes(members: DataFrame) -> DataFrame:
+    """The classes of texts that ``met`` others in some bands, as ``components`` gives them."""
+    size = F.octet_length("elements").alias("size")
+    one = members.select("doc_id", F.col("doc_id").alias("class_id"), F.array_min("met").alias("band"), size)
+    # The first text of a band meets all its blocks, so that copies in different blocks are joined through it.
+    one = one.join(one.groupBy("band").agg(F.min("doc_id").alias("first")), "band").withColumn("apart", F.col("doc_id") == F.col("first"))
+    classes = components(_links(members, one))
 
-def _pairs_across(members: DataFrame, classes: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs from ``_across``, of texts with the bands they ``met`` others in. Bands within one class are left where they are."""
-    known = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    known = stored(known.select("doc_id", "class_id", "signature", "met"), "members")
-    several = known.select(F.explode("met").alias("band"), "class_id").groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    rows = known.select(F.explode("met").alias("band"), "doc_id", "class_id", "signature").join(several.where("low < high").select("band"), "band")
-    return rows.repartition("band").mapInArrow(_across(nearest), "doc_id bigint, other bigint").distinct()
+    every = members.select("doc_id", F.explode("met").alias("band"), size).join(classes, "doc_id", "left")
+    every = every.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    sizes = every.groupBy("band", "class_id").agg(F.sum("size").alias("size"))
+    largest = sizes.groupBy("band").agg(F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.count("*").alias("classes"))
+    mixed_bands = every.join(largest.where("classes > 1"), "band").withColumn("apart", F.col("class_id") != F.col("main"))
+    return components(_links(members, mixed_bands).unionByName(classes.withColumnRenamed("class_id", "other")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -301,17 +307,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = banded.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     met = keys.join(shared, "band").groupBy("doc_id").agg(F.collect_list("band").alias("met"))
-    members = stored(banded.select("doc_id", "signature").join(met, "doc_id"), "meeting-texts")
-    kind = "band bigint, doc_id bigint, signature binary, other bigint"
-    near = members.select(F.explode("met").alias("band"), "doc_id", "signature").mapInArrow(_elect, kind)
-    near = stored(near, "local-leaders")
-    far = near.where("other is null").select("band", "doc_id", "signature").repartition("band").mapInArrow(_elect, kind)
-    pairs = stored(near.unionByName(far).where("doc_id <> other").select("doc_id", "other").distinct(), "pairs")
-    classes = components(_verified(pairs, texts))
-    for nearest in (True, False):
-        more = stored(_pairs_across(members, classes, nearest).join(pairs, ["doc_id", "other"], "left_anti"), "pairs")
-        classes = components(_verified(more, texts).unionByName(classes.withColumnRenamed("class_id", "other")))
-        pairs = pairs.unionByName(more)
+    meeting = texts.join(banded.select("doc_id", "signature").join(met, "doc_id"), "doc_id").select("doc_id", "signature", "met", "text")
+    members = stored(meeting.mapInArrow(_with_elements, "doc_id bigint, signature binary, met array<bigint>, elements binary"), "meeting-texts")
+    classes = _classes(members)
     classes = classes.withColumnRenamed("doc_id", "first")
     known = sketches.select("doc_id", "copy").join(firsts, "copy").join(classes, "first", "left")
     named = known.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
