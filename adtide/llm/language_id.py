@@ -10,7 +10,6 @@ the kernels with all landmarks, a second one the score of each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ LANDMARKS = 128
 RIDGE = 1e-4
 BATCH = 256
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def character_slots(text: str | None) -> np.ndarray:
@@ -70,7 +68,7 @@ class LanguageModel:
         best = scores.argmax(axis=1)
         sure = np.clip((1 + scores[np.arange(len(texts)), best]) / 2, 0, 1)
         return [
-            (self.languages[k], float(s)) if text and LETTER.search(text) else (UNDETERMINED, 0.0)
+            (self.languages[k], float(s)) if any(map(str.isalpha, text or "")) else (UNDETERMINED, 0.0)
             for text, k, s in zip(texts, best, sure, strict=True)
         ]
 

@@ -14,10 +14,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_AGAIN = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def folded(text: str | None) -> np.ndarray:
-    """The text's words in lower case, with one blank around each, as bytes."""
+def characters(text: str | None) -> np.ndarray:
+    """The characters of the text's words in lower case, with one blank around each word, as numbers."""
     words = (text or "").encode("utf-8", "replace").translate(FOLD).split()
-    return np.frombuffer(b" " + b" ".join(words) + b" " if words else b"", np.uint8)
+    return np.frombuffer((b" " + b" ".join(words) + b" ").decode().encode("utf-32-le") if words else b"", np.uint32).astype(np.uint64)
 
 
 def packed_grams(line: np.ndarray, n: int) -> np.ndarray:
@@ -36,7 +36,11 @@ def mixed(codes: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def gram_slots(text: str | None, orders: Sequence[int], bits: int) -> np.ndarray:
-    """The slots, out of ``2 ** bits``, of all n-grams of the given lengths; with repeats."""
-    line = folded(text)
-    parts = [mixed(packed_grams(line, n), n) >> np.uint64(64 - bits) for n in orders if len(line) >= n]
+    """The slots, out of ``2 ** bits``, of all n-grams of characters of the given lengths; with repeats."""
+    line = characters(text)
+    parts, codes = [], np.zeros(len(line), np.uint64)
+    for n in range(1, min(max(orders), len(line)) + 1):
+        codes = codes[: len(line) - n + 1] * MIX_AGAIN + line[n - 1 :]
+        if n in orders:
+            parts.append(mixed(codes, n) >> np.uint64(64 - bits))
     return np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64)

@@ -75,15 +75,19 @@ def _presence(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression with a light L2 penalty, by gradient steps of adaptive size."""
+def fit_logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, y: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression with a light L2 penalty, by gradient steps of adaptive size.
+
+    Only present features are given, by their ``row`` and ``column``; their value is the column's ``scale``.
+    """
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
-    w = np.zeros(x.shape[1] + 1, np.float32)
+    w = np.zeros(len(scale) + 1)
     w[-1] = np.log(share / (1 - share))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) - y
-        slope = np.append(x.T @ error.astype(np.float32) / len(y) + 1e-4 * w[:-1], error.mean()).astype(np.float32)
+        sums = np.bincount(row, (w[:-1] * scale)[column], len(y))
+        error = 1 / (1 + np.exp(-np.clip(sums + w[-1], -30, 30))) - y
+        slope = np.append(np.bincount(column, error[row], len(scale)) * scale / len(y) + 1e-4 * w[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w -= 0.05 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
     return w[:-1], float(w[-1])
@@ -115,9 +119,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     slots, ratio = slot[best], ratio[best].astype(np.float32)
     rows = labelled.mapInArrow(_presence(slots), "present binary, toxic int").toArrow()
     packed = np.frombuffer(b"".join(rows["present"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-    x = np.unpackbits(packed, axis=1, count=len(slots)).astype(np.float32)
-    x *= ratio
-    weights, bias = fit_logistic(x, rows["toxic"].to_numpy().astype(np.float32))
+    row, column = np.nonzero(np.unpackbits(packed, axis=1, count=len(slots)))
+    weights, bias = fit_logistic(row.astype(np.int32), column.astype(np.int32), ratio, rows["toxic"].to_numpy())
     return ToxicityModel(slots, weights * ratio, bias)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import binascii
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +25,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def fold_of(key: Column, folds: int) -> Column:
     """The fold of a row: crc32 of the key as text, modulo ``folds``; a null key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
-
-
-def text_fold(key: object, folds: int) -> int:
-    """The same fold for a single Python value."""
-    return binascii.crc32(b"" if key is None else str(key).encode()) % folds

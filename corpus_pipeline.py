@@ -21,8 +21,10 @@ from adtide.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` doesn't take for toxic; those without text stay."""
-    scored = toxicity(docs, train(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(F.col("toxicity") < THRESHOLD).select(docs.columns)
+    model = train(docs, read_table(spark, sf_dir, "labels"))
+    # The documents travel in a struct of their own, where no column of theirs can clash with the score.
+    scored = toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where((F.coalesce("text", F.lit("")) == "") | (F.col("toxicity") < THRESHOLD)).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
