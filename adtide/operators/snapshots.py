@@ -132,7 +132,7 @@ def read_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def _int_text(c: Column) -> Column:
+def int_text(c: Column) -> Column:
     """A text counter read as an integer: NULL for NULL or non-integer text."""
     return F.when(F.trim(c).rlike(r"^[-+]?[0-9]+$"), F.trim(c).try_cast("bigint"))
 
@@ -149,7 +149,7 @@ def restatement_diff(insights: DataFrame, new_snapshot: str) -> DataFrame:
     )
     rows = pair.join(F.broadcast(both), "dt", "left_semi")
     is_new = F.col("snapshot") == new_snapshot
-    imps = _int_text(F.col("impressions"))
+    imps = int_text(F.col("impressions"))
     per = rows.groupBy(*GRAIN).agg(
         F.max(~is_new).alias("in_old"),
         F.max(is_new).alias("in_new"),
@@ -178,7 +178,7 @@ def restatement_drift_by_day(insights: DataFrame) -> DataFrame:
 
     per = insights.groupBy("snapshot", "dt").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(_int_text(F.col("impressions"))).alias("impressions"),
+        F.sum(int_text(F.col("impressions"))).alias("impressions"),
         F.sum("spend").alias("spend"),
     )
     # One row per (snapshot, dt): the window per dt holds one row per delivery of that date.
@@ -251,9 +251,9 @@ def duplicate_report_rows(insights: DataFrame) -> DataFrame:
 
 def breakdown_consistency_check(insights: DataFrame) -> DataFrame:
     """Every (snapshot, grain, rule) broken by some delivered row."""
-    reach, imps = _int_text(F.col("reach")), _int_text(F.col("impressions"))
-    uclicks, clicks = _int_text(F.col("unique_clicks")), _int_text(F.col("clicks"))
-    total = _int_text(F.col("total_actions"))
+    reach, imps = int_text(F.col("reach")), int_text(F.col("impressions"))
+    uclicks, clicks = int_text(F.col("unique_clicks")), int_text(F.col("clicks"))
+    total = int_text(F.col("total_actions"))
     acts = F.col("actions")
 
     not_nested = F.exists(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.events import touches
-from adtide.operators import analytics, attribution, catalog, conversion_paths, levels, reports
+from adtide.operators import analytics, attribution, catalog, conversion_paths, levels, removal_effect, reports, sessions
 from adtide.sources.tables import read_table, run_dir, saved
 
 
@@ -166,3 +166,13 @@ def period_reach(spark: SparkSession, root: str) -> DataFrame:
 def assisted_conversions(spark: SparkSession, root: str) -> DataFrame:
     """Per ad and action type, the conversion paths that the ad opened, assisted and closed."""
     return conversion_paths.assisted_conversions(_events(spark, root))
+
+
+def removal_effect_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions shared among placements by how many would be lost without each."""
+    return removal_effect.removal_effect_credit(_events(spark, root))
+
+
+def click_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of at least five clicks by one person within a day, with what they cost."""
+    return sessions.click_bursts(_events(spark, root))

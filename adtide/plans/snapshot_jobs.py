@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from adtide.operators import analytics, quality, snapshot_build, snapshots, version_history
+from adtide.operators import analytics, projection, quality, snapshot_build, snapshots, version_history
 from adtide.schema import declared_schema
 from adtide.sources import raw_json
 from adtide.sources.catalog_tables import register_current_table
@@ -154,6 +154,11 @@ def restatement_diff(spark: SparkSession, root: str, snapshot: str = PUBLISH_SNA
     return snapshots.restatement_diff(_insights(spark, root), snapshot)
 
 
+def restatement_projection(spark: SparkSession, root: str) -> DataFrame:
+    """What dates still being restated will finally show, for every snapshot, beside what they came to."""
+    return projection.restatement_projection(_insights(spark, root))
+
+
 def report_version_history(spark: SparkSession, root: str) -> DataFrame:
     """All snapshots as row versions with the time in which each one was current."""
     return version_history.report_version_history(_insights(spark, root))
