@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,10 +127,33 @@ def gram_parts(lines: Sequence[bytes], order: int = ORDER) -> Iterator[np.ndarra
 def counted_grams(lines: Sequence[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """The different grams of the lines, sorted, and how often each is there."""
     parts = [np.unique(part, return_counts=True) for part in gram_parts(lines, order)]
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    grams, place = np.unique(np.concatenate([part for part, _ in parts]), return_inverse=True)
-    return grams, np.bincount(place, np.concatenate([count for _, count in parts]), len(grams)).astype(np.int64)
+    return merged_counts([part for part, _ in parts], [count for _, count in parts])
+
+
+def merged_counts(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All different grams of several sorted lists, sorted, with the sums of their counts."""
+    every = np.concatenate([np.zeros(0, np.uint64), *grams])
+    # A stable sort merges lists that are sorted already.
+    order = np.argsort(every, kind="stable")
+    every, count = every[order], np.concatenate([np.zeros(0, np.int64), *counts])[order]
+    starts = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[starts], np.add.reduceat(count, starts) if len(starts) else count
+
+
+def looked_up(asked: np.ndarray, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The length of each gram that is asked for; all are in the sorted ``grams``.
+
+    They are sorted first, since many are equal and neighbours are found faster.
+    A gram takes 48 bits, so its place among 65536 fits beside it.
+    """
+    found, place = np.empty(len(asked), lengths.dtype), np.arange(1 << 16, dtype=np.uint64)
+    for at in range(0, len(asked), 1 << 16):
+        part = asked[at : at + (1 << 16)]
+        ranked = np.sort(part << np.uint64(16) | place[: len(part)])
+        gram = ranked >> np.uint64(16)
+        new = np.append(True, gram[1:] != gram[:-1])
+        found[at : at + (1 << 16)][ranked & np.uint64(0xFFFF)] = lengths[np.searchsorted(grams, gram[new])][np.cumsum(new) - 1]
+    return found
 
 
 def _compressed(numbers: np.ndarray) -> bytes:
@@ -140,22 +164,29 @@ def _decompressed(data: bytes, kind: type = np.uint64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
+def numbered_words(lines: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of the lines and their ends, sorted; each line's words and end as places in them; and where each line starts."""
+    split = pc.split_pattern(pa.array([line + b" " if line else line for line in lines], pa.binary()), " ")
+    found = split.flatten().dictionary_encode()
+    order = pc.sort_indices(found.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return found.dictionary.take(pa.array(order)).to_pylist(), place[found.indices.to_numpy()], split.offsets.to_numpy()
+
+
 def _packed(documents: list[tuple[int | None, bytes, bool]]) -> pa.RecordBatch:
-    words: Counter[bytes] = Counter()
-    for _, line, learn in documents:
-        found = [*line.split(), b""]
-        words.update(found if learn else dict.fromkeys(found, 0))
+    words, place, starts = numbered_words([line for _, line, _ in documents])
+    learning = np.repeat([learn for _, _, learn in documents], np.diff(starts))
     learnt, seen = counted_grams([line for _, line, learn in documents if learn])
-    grams = np.union1d(learnt, counted_grams([line for _, line, learn in documents if not learn])[0])
-    followed = np.zeros(len(grams), np.int64)
-    followed[np.searchsorted(grams, learnt)] = seen
+    others, _ = counted_grams([line for _, line, learn in documents if not learn])
+    grams, followed = merged_counts([learnt, others], [seen, np.zeros(len(others), np.int64)])
     lines = zstandard.ZstdCompressor().compress(b"\n".join([line for _, line, _ in documents]))
     row = {
         "block": uuid.uuid4().int >> 65,
         "ids": [key for key, _, _ in documents],
         "lines": lines,
-        "words": sorted(words),
-        "seen": [words[word] for word in sorted(words)],
+        "words": words,
+        "seen": np.bincount(place, learning, len(words)).astype(np.int64),
         "grams": _compressed(grams),
         "followed": _compressed(followed),
     }
@@ -272,18 +303,18 @@ def _scores(total: int, kinds: int, parts: int) -> Callable[[pa.Table, pa.Table]
         row = block.drop_columns("counts").to_pylist()[0]
         lines = zstandard.ZstdDecompressor().decompress(row["lines"]).split(b"\n")
         lengths, grams = np.frombuffer(b"".join(answers.sort_by("route")["lengths"].to_pylist()), np.float32), _decompressed(row["grams"])
-        chances = np.concatenate([lengths[np.searchsorted(grams, part)] for part in gram_parts(lines)])
-        scores = np.add.reduceat(chances, np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]), dtype=float)
-        words = sorted({b"", *(word for line in lines for word in line.split())})
+        chances = [looked_up(part, grams, lengths) for part in gram_parts(lines)]
+        scores = np.add.reduceat(np.concatenate(chances), np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]), dtype=float)
+        words, place, starts = numbered_words(lines)
         answered = sorted(block["counts"].to_pylist()[0], key=lambda answer: answer["part"])
-        seen = np.concatenate([_decompressed(answer["counts"], np.int64) for answer in answered])
-        counts = dict(zip([words[at] for at in word_parts(words, parts)[1]], seen.tolist(), strict=True))
-        found = [np.array([counts[word] for word in [*line.split(), b""]]) for line in lines]
+        counts = np.empty(len(words), np.int64)
+        counts[word_parts(words, parts)[1]] = np.concatenate([_decompressed(answer["counts"], np.int64) for answer in answered])
+        seen = counts[place]
         columns = {
             "doc_id": pa.array(row["ids"], pa.int64()),
-            "n_tokens": [len(f) for f in found],
-            "n_known": [int((f > 0).sum()) for f in found],
-            "base_score": [float(np.log10((f + 0.1) / (total + 0.1 * (kinds + 1))).sum()) for f in found],
+            "n_tokens": np.diff(starts).astype(np.int64),
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts[:-1]),
+            "base_score": np.add.reduceat(np.log10((seen + 0.1) / (total + 0.1 * (kinds + 1))), starts[:-1]),
             "score": scores,
         }
         return pa.table(columns)
