@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.operators import fetch
-from adtide.operators.ledger import snapshot_marks
+from adtide.operators.ledger import day_completion, is_pending_download, is_pending_upload, kept_downloads, marked_dates, snapshot_marks
 from adtide.plans.ledger_jobs import READ_AT, RUN_DATE, record_transitions
 from adtide.schema import REPORT_COLUMN_NAMES
 from adtide.sources.raw_json import is_object_line, parse_objects
-from adtide.sources.tables import read_table, run_dir
+from adtide.sources.tables import read_table, run_dir, saved
 
 
 def partial_ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -18,47 +18,77 @@ def partial_ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return fetch.fetch_outcomes(read_table(spark, root, "service_responses"), read_table(spark, root, "ad_accounts"))
 
 
-def report_source_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the report objects of every complete fetch as gzip JSON lines, mark the dates, and read the rows back.
+def stage_reports(responses: DataFrame, outcomes: DataFrame, base: str, at: str | None = None) -> DataFrame:
+    """Stage the report objects of every complete fetch as gzip JSON lines, then mark its date. Gives the staged lines.
 
-    Marks are written after all data. Dates that failed have neither.
+    Marks are counted from the staged files and written after all data. Dates
+    that failed have neither.
     """
-    base = run_dir(spark, "fetched")
-    outcomes = partial_ingest_outcomes(spark, root)
-    lines = fetch.fetched_objects(read_table(spark, root, "service_responses"), outcomes).where(is_object_line(F.col("line")))
+    spark = responses.sparkSession
+    lines = fetch.fetched_objects(responses, outcomes).where(is_object_line(F.col("line")))
     staged = lines.select("line", *fetch.FETCH).repartition(*fetch.FETCH, F.pmod(F.xxhash64("line"), F.lit(8)))
     staged.write.partitionBy(*fetch.FETCH).option("compression", "gzip").text(f"{base}/data")
-    stored = spark.read.schema(staged.schema).text(f"{base}/data").withColumn("dt", F.coalesce("dt", F.lit("")))
+    # Without any lines there are no folders, from which the partition columns are read.
+    stored = spark.createDataFrame([], staged.schema) if lines.isEmpty() else spark.read.schema(staged.schema).text(f"{base}/data")
+    stored = stored.withColumn("dt", F.coalesce("dt", F.lit("")))
     counts = stored.groupBy(*fetch.FETCH).agg(F.count(F.lit(1)).alias("row_count"))
     complete = outcomes.where("date_succeeded").select(*fetch.FETCH).distinct()
     marks = complete.join(counts, fetch.FETCH, "left").select(
-        F.col("api_id").alias("writer_id"), "snapshot", "dt", F.coalesce("row_count", F.lit(0)).alias("row_count")
+        F.col("api_id").alias("writer_id"), "snapshot", "dt", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.lit(at).cast("timestamp_ntz").alias("marked_at")
     )
-    marks.write.parquet(f"{base}/marks")
+    marks.write.mode("append").parquet(f"{base}/marks")
+    return stored
+
+
+def report_source_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The report rows of every complete fetch, staged with their marks and read back."""
+    stored = stage_reports(read_table(spark, root, "service_responses"), partial_ingest_outcomes(spark, root), run_dir(spark, "fetched"))
     return parse_objects(stored.withColumnRenamed("line", "_text"), ["api_id"]).select("snapshot", "api_id", *REPORT_COLUMN_NAMES, "dt")
 
 
 def ledger_after_run(spark: SparkSession, root: str, run_date: str = RUN_DATE, at: str = READ_AT) -> DataFrame:
-    """Carry a run's downloads and uploads through the ledger, recording them in a log of its own.
+    """Carry a run's downloads and uploads through the ledger, recording them in a log of its own."""
+    tables = [read_table(spark, root, name) for name in ("api_calls", "commit_marks", "service_responses", "ad_accounts")]
+    return run_ledger(*tables, run_date, at, run_dir(spark, "ledger-run"))
+
 
-    A date is there if it has its mark already or its fetch succeeded. The log
-    gets a start for each id worked on and an end for each that is done. The run
-    record has a row per connector with work, and the snapshot mark one per
-    connector with nothing left to do.
+def run_ledger(
+    api_calls: DataFrame, commit_marks: DataFrame, responses: DataFrame, accounts: DataFrame, run_date: str, at: str, base: str
+) -> DataFrame:
+    """Every ledger row as the run leaves it; what the run records goes to tables under ``base``.
+
+    Each connector with pending work gets a start in ``runs`` before anything
+    else and an end after everything else, so a run that breaks off stays open.
+    A date is there if it has its mark already or its fetch succeeds. Fetched
+    dates are staged in ``data`` and then marked in ``marks``. ``transitions``
+    has a start for each id worked on, and an end for each that is done. Last, a
+    connector with nothing pending any more gets its snapshot mark.
     """
-    base = run_dir(spark, "ledger-run")
-    marked = read_table(spark, root, "commit_marks").where(F.col("snapshot") == run_date).select(F.col("writer_id").alias("api_id"), "dt")
-    fetched = partial_ingest_outcomes(spark, root).where((F.col("snapshot") == run_date) & F.col("date_succeeded"))
-    staged = marked.where("dt is not null").union(fetched.select("api_id", "dt"))
-    fetch.ledger_after_run(read_table(spark, root, "api_calls"), staged, run_date).write.parquet(f"{base}/ledger")
-    rows = spark.read.parquet(f"{base}/ledger")
-    for stage, flag in (("download", "downloaded"), ("upload", "uploaded")):
-        begun = rows.where(f"{stage}_started")
-        record_transitions(begun, stage, "start", at, f"{base}/transitions")
-        record_transitions(begun.where(F.col(flag) == 1), stage, "end", at, f"{base}/transitions")
-    worked = rows.where("download_started or upload_started")
-    left = worked.groupBy("api_id").agg(F.max((F.col("downloaded") == 0) | (F.col("uploaded") == 0)).alias("pending"))
-    runs = left.select("api_id", F.explode(F.array(F.lit("start"), F.lit("end"))).alias("phase"), F.lit(at).cast("timestamp_ntz").alias("recorded_at"))
-    runs.write.parquet(f"{base}/runs")
-    snapshot_marks(left.where("not pending"), run_date, at).write.parquet(f"{base}/marks")
+    spark = api_calls.sparkSession
+    pending = api_calls.where(is_pending_download(run_date) | is_pending_upload(run_date))
+    worked = saved(pending.select("api_id").distinct(), f"{base}/connectors")
+
+    def record_runs(phase: str) -> None:
+        rows = worked.select("api_id", F.lit(phase).alias("phase"), F.lit(at).cast("timestamp_ntz").alias("recorded_at"))
+        rows.write.mode("append").parquet(f"{base}/runs")
+
+    record_runs("start")
+    marked = marked_dates(commit_marks, run_date)
+    wanted = kept_downloads(api_calls, run_date)
+    record_transitions(wanted, "download", "start", at, f"{base}/transitions")
+    outcomes = fetch.fetch_outcomes(responses.where(F.col("snapshot") == run_date), accounts)
+    fresh = outcomes.join(wanted, ["api_id", "dt"], "left_semi").join(marked, ["api_id", "dt"], "left_anti")
+    stage_reports(responses, fresh, base, at)
+
+    # An upload may be of a date that an earlier fetch of this run day brought.
+    staged = marked.union(outcomes.where("date_succeeded").select("api_id", "dt"))
+    rows = saved(fetch.ledger_after_run(api_calls, staged, run_date), f"{base}/ledger")
+    record_transitions(rows.where("download_started and downloaded = 1"), "download", "end", at, f"{base}/transitions")
+    record_transitions(rows.where("upload_started"), "upload", "start", at, f"{base}/transitions")
+    record_transitions(rows.where("upload_started and uploaded = 1"), "upload", "end", at, f"{base}/transitions")
+
+    after = api_calls.drop("downloaded", "uploaded").join(rows.select("call_id", "downloaded", "uploaded"), "call_id")
+    finished = day_completion(after, run_date).where("finished").join(worked, "api_id", "left_semi")
+    snapshot_marks(finished, run_date, at).withColumn("row_count", F.lit(None).cast("bigint")).write.mode("append").parquet(f"{base}/marks")
+    record_runs("end")
     return rows
