@@ -36,7 +36,7 @@ from adtide.llm.work import stored
 ORDER = 5
 #: The order of the longest contexts of which every task has all counts; there are at most 2 ** 24 with their followers.
 SHARED_ORDER = 2
-BLOCK = 16_000_000
+BLOCK = 8_000_000
 #: Bytes of a block whose contexts are held at a time.
 PART = 1 << 20
 #: The byte that ends a text; UTF-8 never uses it.
@@ -303,8 +303,11 @@ def _scores(total: int, kinds: int, parts: int) -> Callable[[pa.Table, pa.Table]
         row = block.drop_columns("counts").to_pylist()[0]
         lines = zstandard.ZstdDecompressor().decompress(row["lines"]).split(b"\n")
         lengths, grams = np.frombuffer(b"".join(answers.sort_by("route")["lengths"].to_pylist()), np.float32), _decompressed(row["grams"])
-        chances = [looked_up(part, grams, lengths) for part in gram_parts(lines)]
-        scores = np.add.reduceat(np.concatenate(chances), np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]), dtype=float)
+        chances, at = np.empty(sum(len(line) + 1 for line in lines), np.float32), 0
+        for part in gram_parts(lines):
+            chances[at : at + len(part)] = looked_up(part, grams, lengths)
+            at += len(part)
+        scores = np.add.reduceat(chances, np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]), dtype=float)
         words, place, starts = numbered_words(lines)
         answered = sorted(block["counts"].to_pylist()[0], key=lambda answer: answer["part"])
         counts = np.empty(len(words), np.int64)

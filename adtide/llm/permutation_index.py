@@ -87,7 +87,7 @@ def choose_pivots(vectors: DataFrame) -> Pivots:
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     length = vectors.agg(F.max(F.sqrt(square)).alias("length")).first()["length"] or 0.0
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    return Pivots(np.array([r.embedding for r in rows], np.float32).reshape(len(rows), -1), length)
+    return Pivots(np.array([r.embedding for r in rows], np.float32).reshape(len(rows), len(rows[0].embedding) if rows else 0), length)
 
 
 def build_index(vectors: DataFrame, pivots: Pivots, count: int) -> DataFrame:
