@@ -13,7 +13,7 @@ blocks of about ``BLOCK`` bytes. A block asks once for each different context
 and byte in it. The questions go to the task that has the part of the trie
 for the context's nearest three bytes, and the answers come back to the block.
 Words are counted in the same way, for the scores of a model of single words: a
-block asks for its different words in as many parts as there are blocks.
+block asks for its different words in half as many parts as there are blocks.
 """
 
 from __future__ import annotations
@@ -347,8 +347,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     packed = stored(rows.mapInArrow(_pack, PACKED), "packed-texts")
     blocks = max(1, packed.count())
 
-    words = packed.select("block", "words", "seen").mapInArrow(_word_questions(blocks), "block bigint, part bigint, words binary, seen binary")
-    answered = words.repartition(blocks, "part").mapInArrow(_word_answers, "block bigint, part bigint, counts binary, tokens bigint, kinds bigint")
+    parts = blocks // 2 + 1
+    words = packed.select("block", "words", "seen").mapInArrow(_word_questions(parts), "block bigint, part bigint, words binary, seen binary")
+    answered = words.repartition(parts, "part").mapInArrow(_word_answers, "block bigint, part bigint, counts binary, tokens bigint, kinds bigint")
     answered = stored(answered, "word-counts")
     size = answered.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("tokens", "kinds"))).first()
     counted = answered.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("counts"))
@@ -361,5 +362,5 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         _answers(lambda: trie(*shared.value, SHARED_ORDER + 1)), "block bigint, route bigint, lengths binary"
     )
     asked = packed.select("block", "ids", "lines", "grams").join(counted, "block").groupBy("block")
-    scored = asked.cogroup(answers.groupBy("block")).applyInArrow(_scores(size.tokens, size.kinds, blocks), SCORES)
+    scored = asked.cogroup(answers.groupBy("block")).applyInArrow(_scores(size.tokens, size.kinds, parts), SCORES)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
