@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.events import touches
-from adtide.operators import analytics, attribution, catalog, conversion_paths, levels, removal_effect, reports, sessions
+from adtide.operators import analytics, attribution, audiences, catalog, conversion_paths, levels, removal_effect, reports, sessions
 from adtide.sources.tables import read_table, run_dir, saved
 
 
@@ -176,3 +176,13 @@ def removal_effect_credit(spark: SparkSession, root: str) -> DataFrame:
 def click_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Bursts of at least five clicks by one person within a day, with what they cost."""
     return sessions.click_bursts(_events(spark, root))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many people every two campaigns both reached, to find campaigns that compete for one audience."""
+    return audiences.audience_overlap(_events(spark, root), _catalog(spark, root))
+
+
+def customer_value_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """What the people each campaign brought in spend, week by week since their first touch."""
+    return audiences.customer_value_by_campaign(_events(spark, root), _catalog(spark, root))

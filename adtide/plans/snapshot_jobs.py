@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from adtide.operators import analytics, projection, quality, snapshot_build, snapshots, version_history
+from adtide.operators import analytics, month_totals, projection, quality, snapshot_build, snapshots, version_history
 from adtide.schema import declared_schema
 from adtide.sources import raw_json
 from adtide.sources.catalog_tables import register_current_table
-from adtide.sources.tables import read_table, run_dir
+from adtide.sources.tables import read_table, run_dir, saved
 
 # The delivery compared or published by default, and the as-of date of the current table.
 PUBLISH_SNAPSHOT = "2026-03-30"
@@ -199,3 +199,11 @@ def spend_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return analytics.spend_reconciliation(
         current_as_of(spark, root, as_of), read_table(spark, root, "ad_events"), read_table(spark, root, "ad_catalog")
     )
+
+
+def campaign_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly campaign totals for billing, kept up to date from snapshot to snapshot."""
+    base = run_dir(spark, "month-totals")
+    totals = month_totals.MonthTotals(saved(month_totals.delivered_sums(_insights(spark, root)), f"{base}/sums"), f"{base}/totals")
+    totals.follow_all()
+    return totals.read(spark)
