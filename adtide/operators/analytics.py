@@ -114,17 +114,18 @@ def approx_frequency_quantiles(ad_events: DataFrame, ad_catalog: DataFrame, accu
     return out.select("campaign_id", "users", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_daily_reach(ad_events: DataFrame, ad_catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and account: exact impressions and a HyperLogLog++ estimate of distinct people.
+def approx_daily_reach(ad_events: DataFrame, ad_catalog: DataFrame, precision: int = 14) -> DataFrame:
+    """Per day and account: exact impressions and a HyperLogLog estimate of distinct people.
 
-    Impressions are pre-aggregated per (day, ad, user) before the catalog join;
-    the sketch is mergeable, so there is no exact distinct shuffle.
+    Each ad and day gets a sketch with ``2 ** precision`` registers, and an
+    account's sketches are merged after the catalog join. So people are never
+    shuffled one by one. The standard error is below 1 % at the default.
     """
     imps = clean_events(ad_events, types=["impression"], require_ad=True, columns=["ad_id", "user_id"])
-    per = imps.groupBy("dt", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per = imps.groupBy("dt", "ad_id").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("user_id", precision).alias("people"))
     ads = latest_catalog(ad_catalog).select("ad_id", "account_id")
     out = per.join(ads, "ad_id").groupBy("dt", "account_id").agg(
-        F.sum("n").alias("impressions"), F.approx_count_distinct("user_id", rsd).alias("reach")
+        F.sum("n").alias("impressions"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("reach")
     )
     return out.select("dt", "account_id", "impressions", F.col("reach").cast("double").alias("reach_estimate"))
 

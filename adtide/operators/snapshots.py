@@ -93,14 +93,15 @@ def publish_snapshot(
         spark.catalog.refreshTable(table)
 
 
-def publish_latest(raw: DataFrame, current_path: str, fmt: str = "parquet") -> None:
+def publish_latest(raw: DataFrame, current_path: str, fmt: str = "parquet", held: DataFrame | None = None) -> None:
     """Publish several snapshots at once with the effect of publishing them in ascending order.
 
     Each publish replaces whole dts, so after an ordered replay every dt holds
     the rows of the greatest snapshot holding it; that state is written in a
-    single pass, replacing only those dts.
+    single pass, replacing only those dts. ``held``, the (snapshot, dt) pairs to
+    publish, saves looking for them in ``raw`` where they are known.
     """
-    rows = rows_of(raw, newest_holding(raw)).select(*CURRENT_COLUMNS)
+    rows = rows_of(raw, newest_holding(raw if held is None else held)).select(*CURRENT_COLUMNS)
     write_partitions(clustered(rows, ["dt"]), current_path, ["dt"], fmt)
 
 
@@ -235,15 +236,18 @@ def missing_dates(
 def duplicate_report_rows(insights: DataFrame) -> DataFrame:
     """Report grains delivered more than once in one snapshot: exact copies or conflicting versions.
 
-    Rows are compared through a hash of all columns (arrays included) and
-    then exactly: the distinct count runs on the full row.
+    Grains are counted first, from their own columns. Whole rows are read and
+    compared only where a grain is repeated, which few are.
     """
     keys = ["snapshot"] + GRAIN
+    repeated = insights.groupBy(*keys).count().where("count > 1").alias("repeated")
+    same = [F.col(f"row.{k}").eqNullSafe(F.col(f"repeated.{k}")) for k in keys]
+    rows = insights.alias("row").join(repeated, same, "left_semi")
     whole = F.struct(*[F.col(c) for c in insights.columns])
-    per = insights.select(*keys, F.to_json(whole).alias("_row")).groupBy(*keys).agg(
+    per = rows.select(*keys, F.to_json(whole).alias("_row")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("versions")
     )
-    return per.where(F.col("rows") > 1).select(
+    return per.select(
         *keys, "rows", "versions",
         F.when(F.col("versions") == 1, F.lit("copies")).otherwise(F.lit("conflict")).alias("kind"),
     )

@@ -124,7 +124,8 @@ def restated_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     land_snapshots(built, f"{base}/landing", f"{base}/marks", f"{LAST_SNAPSHOT} 00:00:00")
     landed = spark.read.schema(LANDED_SCHEMA).json(f"{base}/landing")
     current = f"{base}/current"
-    chosen = snapshots.newest_holding(landed)
+    # The marks name every landed folder, so the landed files are read only for their rows.
+    chosen = snapshots.newest_holding(spark.read.parquet(f"{base}/marks"))
     rows = snapshots.rows_of(landed, chosen).drop("snapshot")
     snapshots.write_partitions(snapshots.clustered(rows, ["dt"]), current, ["dt"])
     cur = spark.read.parquet(current).withColumn("dt", F.col("dt").cast("string"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from adtide.operators.snapshots import CURRENT_COLUMNS, publish_latest
+from adtide.operators.snapshots import CURRENT_COLUMNS, partition_list, publish_latest
 from adtide.schema import declared_schema
 
 PUBLISHED_SCHEMA = StructType([StructField("snapshot", StringType()), StructField("batch_id", LongType())])
@@ -61,11 +61,10 @@ class SnapshotPublisher:
         # Both sides are sets of snapshot days or data dates: one row per day
         # of the delivery history, small enough to broadcast at any table size.
         finished = earlier.union(new).distinct()
-        touched = self.insights.join(F.broadcast(new), "snapshot", "left_semi").select("dt").distinct()
-        rows = self.insights.join(F.broadcast(finished), "snapshot", "left_semi").join(
-            F.broadcast(touched), "dt", "left_semi"
-        )
-        publish_latest(rows, self.current_path)
+        held = partition_list(self.insights.join(F.broadcast(finished), "snapshot", "left_semi")).persist()
+        touched = held.join(F.broadcast(new), "snapshot", "left_semi").select("dt").distinct()
+        publish_latest(self.insights, self.current_path, held=held.join(F.broadcast(touched), "dt", "left_semi"))
+        held.unpersist()
         new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.published_path)
