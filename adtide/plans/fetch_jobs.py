@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.operators import fetch
-from adtide.operators.ledger import day_completion, is_pending_download, is_pending_upload, kept_downloads, marked_dates, snapshot_marks
+from adtide.operators.ledger import (
+    day_completion,
+    is_pending_download,
+    is_pending_upload,
+    kept_downloads,
+    ledger_seed,
+    marked_dates,
+    seed_as_ledger_rows,
+    snapshot_marks,
+)
+from adtide.operators.snapshots import clustered, write_partitions
 from adtide.plans.ledger_jobs import READ_AT, RUN_DATE, record_transitions
 from adtide.schema import REPORT_COLUMN_NAMES
 from adtide.sources.raw_json import is_object_line, parse_objects
+from adtide.sources.report_service import Patience, Request, read_reports
 from adtide.sources.tables import read_table, run_dir, saved
 
 
@@ -18,26 +31,39 @@ def partial_ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return fetch.fetch_outcomes(read_table(spark, root, "service_responses"), read_table(spark, root, "ad_accounts"))
 
 
-def stage_reports(responses: DataFrame, outcomes: DataFrame, base: str, at: str | None = None) -> DataFrame:
-    """Stage the report objects of every complete fetch as gzip JSON lines, then mark its date. Gives the staged lines.
+def staged_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All report objects staged under ``base``, each with the fetch that it belongs to."""
+    kind = "line string, snapshot string, api_id bigint, dt string"
+    # Until something is staged there are no folders, from which the partition columns are read.
+    empty = "api_id" not in spark.read.text(f"{base}/data").columns
+    found = spark.createDataFrame([], kind) if empty else spark.read.schema(kind).text(f"{base}/data")
+    return found.withColumn("dt", F.coalesce("dt", F.lit("")))
+
 
-    Marks are counted from the staged files and written after all data. Dates
-    that failed have neither.
+def stage_lines(lines: DataFrame, complete: DataFrame, base: str, at: str | None = None) -> DataFrame:
+    """Stage report objects as gzip JSON lines, then mark every ``complete`` fetch. Gives the staged lines.
+
+    ``lines`` has ``line`` and the fetch that it belongs to. Marks are counted
+    from the staged files and written after all data. Folders of other fetches
+    under ``base`` stay as they are, and a fetch that is staged again is replaced.
     """
-    spark = responses.sparkSession
-    lines = fetch.fetched_objects(responses, outcomes).where(is_object_line(F.col("line")))
-    staged = lines.select("line", *fetch.FETCH).repartition(*fetch.FETCH, F.pmod(F.xxhash64("line"), F.lit(8)))
-    staged.write.partitionBy(*fetch.FETCH).option("compression", "gzip").text(f"{base}/data")
-    # Without any lines there are no folders, from which the partition columns are read.
-    stored = spark.createDataFrame([], staged.schema) if lines.isEmpty() else spark.read.schema(staged.schema).text(f"{base}/data")
-    stored = stored.withColumn("dt", F.coalesce("dt", F.lit("")))
+    spark = lines.sparkSession
+    staged = lines.select("line", *fetch.FETCH).where(is_object_line(F.col("line")))
+    write_partitions(staged.repartition(*fetch.FETCH, F.pmod(F.xxhash64("line"), F.lit(8))), f"{base}/data", fetch.FETCH, "text", compression="gzip")
+    # There is one row per fetch of a run, so the fetches are small enough to broadcast.
+    stored = staged_lines(spark, base).join(F.broadcast(complete), fetch.FETCH, "left_semi")
     counts = stored.groupBy(*fetch.FETCH).agg(F.count(F.lit(1)).alias("row_count"))
-    complete = outcomes.where("date_succeeded").select(*fetch.FETCH).distinct()
     marks = complete.join(counts, fetch.FETCH, "left").select(
         F.col("api_id").alias("writer_id"), "snapshot", "dt", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.lit(at).cast("timestamp_ntz").alias("marked_at")
     )
     marks.write.mode("append").parquet(f"{base}/marks")
-    return stored
+    return stored.select("line", *fetch.FETCH)
+
+
+def stage_reports(responses: DataFrame, outcomes: DataFrame, base: str, at: str | None = None) -> DataFrame:
+    """Stage and mark the report objects of every complete fetch among recorded answers; dates that failed have neither."""
+    complete = saved(outcomes.where("date_succeeded").select(*fetch.FETCH).distinct(), run_dir(responses.sparkSession, "complete-fetches"))
+    return stage_lines(fetch.fetched_objects(responses, outcomes), complete, base, at)
 
 
 def report_source_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -54,17 +80,35 @@ def ledger_after_run(spark: SparkSession, root: str, run_date: str = RUN_DATE, a
 
 def run_ledger(
     api_calls: DataFrame, commit_marks: DataFrame, responses: DataFrame, accounts: DataFrame, run_date: str, at: str, base: str
+) -> DataFrame:
+    """A run, as ``carry_out`` does it, whose fetches are answered from recorded ``responses``."""
+
+    def fetched(wanted: DataFrame) -> DataFrame:
+        outcomes = fetch.fetch_outcomes(responses.where(F.col("snapshot") == run_date), accounts)
+        stage_reports(responses, outcomes.join(wanted, ["api_id", "dt"], "left_semi"), base, at)
+        # An upload may be of a date that an earlier fetch of this run day brought.
+        return outcomes.where("date_succeeded").select("api_id", "dt")
+
+    return carry_out(api_calls, commit_marks, fetched, run_date, at, base)
+
+
+def carry_out(
+    api_calls: DataFrame, commit_marks: DataFrame, fetched: Callable[[DataFrame], DataFrame], run_date: str, at: str, base: str,
+    deliver: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Every ledger row as the run leaves it; what the run records goes to tables under ``base``.
 
+    ``fetched`` is given the dates to fetch (``api_id``, ``dt``), stages and marks
+    those that succeed, and returns the dates that are there. ``deliver`` is
+    given the dates to upload.
+
     Each connector with pending work gets a start in ``runs`` before anything
     else and an end after everything else, so a run that breaks off stays open.
-    A date is there if it has its mark already or its fetch succeeds. Fetched
-    dates are staged in ``data`` and then marked in ``marks``. ``transitions``
-    has a start for each id worked on, and an end for each that is done. Last, a
-    connector with nothing pending any more gets its snapshot mark.
+    A date is there if it has its mark already or its fetch succeeds.
+    ``transitions`` has a start for each id worked on, and an end for each that
+    is done. Last, a connector with nothing pending any more gets its snapshot
+    mark.
     """
-    spark = api_calls.sparkSession
     pending = api_calls.where(is_pending_download(run_date) | is_pending_upload(run_date))
     worked = saved(pending.select("api_id").distinct(), f"{base}/connectors")
 
@@ -76,19 +120,56 @@ def run_ledger(
     marked = marked_dates(commit_marks, run_date)
     wanted = kept_downloads(api_calls, run_date)
     record_transitions(wanted, "download", "start", at, f"{base}/transitions")
-    outcomes = fetch.fetch_outcomes(responses.where(F.col("snapshot") == run_date), accounts)
-    fresh = outcomes.join(wanted, ["api_id", "dt"], "left_semi").join(marked, ["api_id", "dt"], "left_anti")
-    stage_reports(responses, fresh, base, at)
+    staged = marked.union(fetched(wanted.join(marked, ["api_id", "dt"], "left_anti").select("api_id", "dt")))
 
-    # An upload may be of a date that an earlier fetch of this run day brought.
-    staged = marked.union(outcomes.where("date_succeeded").select("api_id", "dt"))
     rows = saved(fetch.ledger_after_run(api_calls, staged, run_date), f"{base}/ledger")
     record_transitions(rows.where("download_started and downloaded = 1"), "download", "end", at, f"{base}/transitions")
     record_transitions(rows.where("upload_started"), "upload", "start", at, f"{base}/transitions")
-    record_transitions(rows.where("upload_started and uploaded = 1"), "upload", "end", at, f"{base}/transitions")
+    uploads = rows.where("upload_started and uploaded = 1")
+    if deliver is not None:
+        deliver(uploads.select("api_id", "dt").distinct())
+    record_transitions(uploads, "upload", "end", at, f"{base}/transitions")
 
     after = api_calls.drop("downloaded", "uploaded").join(rows.select("call_id", "downloaded", "uploaded"), "call_id")
     finished = day_completion(after, run_date).where("finished").join(worked, "api_id", "left_semi")
     snapshot_marks(finished, run_date, at).withColumn("row_count", F.lit(None).cast("bigint")).write.mode("append").parquet(f"{base}/marks")
     record_runs("end")
     return rows
+
+
+def daily_ingest(
+    api_calls: DataFrame, commit_marks: DataFrame, accounts: Sequence[int], request: Request, run_date: str, at: str, base: str, staging: str,
+    current: str, patience: Patience | None = None,
+) -> DataFrame:
+    """The whole daily run against a reporting service; returns every ledger row as the run leaves it.
+
+    The run day's missing ledger rows are seeded, and all pending dates are
+    fetched with ``request``, as ``read_reports`` describes it. Complete dates
+    are staged and marked under ``staging``, which all runs share, and their
+    reports replace those of the same connector and date under ``current``. What
+    the run adds to the ledger is in ``seed``, ``transitions`` and ``runs`` under
+    ``base``, a new folder for each run. A date without any report object keeps
+    what ``current`` has for it.
+    """
+    spark = api_calls.sparkSession
+    seed = seed_as_ledger_rows(saved(ledger_seed(api_calls, run_date), f"{base}/seed"), run_date)
+    calls = api_calls.select(seed.columns).unionByName(seed)
+
+    def answered(api_id: int, account: int, dt: str, attempt: int) -> Sequence[str] | None:
+        # A blank line shows that a date without reports was fetched; it is not staged.
+        found = request(api_id, account, dt, attempt)
+        return found if found is None else found or [""]
+
+    def fetched(wanted: DataFrame) -> DataFrame:
+        pending = wanted.where("dt is not null")
+        lines = saved(read_reports(spark, pending, accounts, answered, patience), f"{base}/reports").withColumn("snapshot", F.lit(run_date))
+        complete = saved(lines.select(*fetch.FETCH).distinct(), f"{base}/complete")
+        stage_lines(lines.withColumn("line", F.translate("line", "\r\n", "  ")), complete, staging, at)
+        return complete.select("api_id", "dt")
+
+    def deliver(dates: DataFrame) -> None:
+        staged = staged_lines(spark, staging).where(F.col("snapshot") == run_date).join(F.broadcast(dates), ["api_id", "dt"], "left_semi")
+        rows = parse_objects(staged.withColumnRenamed("line", "_text"), ["api_id"]).select("api_id", *REPORT_COLUMN_NAMES, "dt")
+        write_partitions(clustered(rows, ["api_id", "dt"]), current, ["api_id", "dt"])
+
+    return carry_out(calls, commit_marks, fetched, run_date, at, base, deliver)
