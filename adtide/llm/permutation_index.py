@@ -27,9 +27,8 @@ PIVOTS = 256
 #: How many of its nearest pivots a vector keeps in order; all others share the rank ``KEPT``.
 KEPT = 128
 SHARD = 8192
-#: The share of the vectors that are ranked exactly, and their least number over all shards.
-RERANKED = 0.12
-LEAST_RERANKED = 2000
+#: Of ``n`` vectors, ``RERANKED * n ** GROWTH`` are ranked exactly for a query, so their share falls as tables grow.
+RERANKED, GROWTH = 1.2, 0.8
 #: Queries that one pass over the index answers.
 QUERY_BLOCK = 16_384
 
@@ -160,7 +159,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     spark = vectors.sparkSession
     rows = stored(usable(vectors), "vectors")
     count, pivots = rows.count(), choose_pivots(rows)
-    share = min(1.0, max(RERANKED, LEAST_RERANKED / max(1, count)))
+    share = min(1.0, RERANKED * max(1, count) ** (GROWTH - 1))
     index = stored(build_index(rows, pivots, count), "permutation-index")
     queries = rows.where(F.col("vec_id") % every == 0)
     blocks = int(queries.count() // QUERY_BLOCK) + 1

@@ -101,12 +101,13 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """
     kept: list[tuple[str, int, int, float]] = []
     text = text or ""
+    covered = bytearray(len(text))
     for kind, start, end in proposals(text):
         near = NEARBY[kind].search(text[max(0, start - NEAR) : start]) or NEARBY[kind].search(text[end : end + NEAR])
         score = min(1.0, SCORES[kind] + BONUS * bool(near))
-        overlaps = kind not in BASE_KINDS and any(start < e and s < end for _, s, e, _ in kept)
-        if kind in BASE_KINDS or score >= LEAST_SCORE and not overlaps:
+        if kind in BASE_KINDS or score >= LEAST_SCORE and covered.find(1, start, end) < 0:
             kept.append((kind, start, end, score))
+            covered[start:end] = b"\x01" * (end - start)
     return sorted(kept, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from adtide.llm.permutation_index import nearest
 
@@ -24,5 +25,16 @@ def test_small_table_equals_brute_force(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("count", [500, 3000])
+def test_most_of_the_nearest_are_found(spark, count):
+    x = np.random.default_rng(5).normal(size=(count, 48)).astype(np.float32)
+    table = spark.createDataFrame([(key, row.tolist()) for key, row in enumerate(x)], KIND)
+    found = {(row.query_id, row.vec_id) for row in nearest(table).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(len(scores)), np.arange(0, count, 20)] = -np.inf
+    wanted = {(20 * at, int(key)) for at, row in enumerate(scores) for key in np.argsort(-row)[:20]}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_empty_table(spark):
     assert nearest(spark.createDataFrame([], KIND)).count() == 0

@@ -35,6 +35,12 @@ def test_kinds_and_context():
     assert kinds(None) == kinds("") == []
 
 
+def test_further_kinds_give_way_where_they_overlap():
+    many = "call 555-010-9999, a@b.cc " * 20_000
+    assert [s[0] for s in find_spans(many)] == ["national_phone", "email"] * 20_000
+    assert [s[0] for s in find_spans("call +1 555-010-9999 or 555-010-9998")] == ["phone", "national_phone"]
+
+
 def test_long_runs_take_no_repeated_attempts():
     assert find_spans("a" * 300_000 + "@" + "1" * 300_000) == []
 
