@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from adtide.functions.events import clean_events, micros
 from adtide.schema import ATTRIBUTION_DAYS, CONVERSION_TYPES, TOUCH_TYPES
 
+#: What attribution reads of an event, besides its id, type and day.
+CREDIT_COLUMNS = ["ts", "user_id", "ad_id", "device", "placement", "action_value"]
+
 
 def _touch_struct() -> Column:
     return F.struct(
@@ -43,15 +46,15 @@ def credited_conversions(ad_events: DataFrame, bucket_seconds: int = 3600, windo
     touch_event_id, ad_id, impression_device, placement, dt (the touch's day),
     lag_seconds.
     """
+    events = clean_events(ad_events, types=TOUCH_TYPES + CONVERSION_TYPES, require_user=True, columns=CREDIT_COLUMNS)
+    return credit_clean_events(events, bucket_seconds, window_days)
+
+
+def credit_clean_events(events: DataFrame, bucket_seconds: int = 3600, window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
+    """``credited_conversions`` over touches and conversions that ``clean_events`` has cleaned already."""
     bucket_us = bucket_seconds * 1_000_000
-    events = clean_events(
-        ad_events,
-        types=TOUCH_TYPES + CONVERSION_TYPES,
-        require_user=True,
-        columns=["ts", "user_id", "ad_id", "device", "placement", "action_value"],
-    )
     events = events.where(
-        F.col("event_type").isin(CONVERSION_TYPES) | F.col("ad_id").isNotNull()
+        F.col("user_id").isNotNull() & (F.col("event_type").isin(CONVERSION_TYPES) | F.col("ad_id").isNotNull())
     ).withColumnRenamed("device", "impression_device")
     events = events.withColumn("us", micros("ts")).withColumn("bucket", F.floor(F.col("us") / bucket_us))
     is_conv = F.col("event_type").isin(CONVERSION_TYPES)

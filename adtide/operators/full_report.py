@@ -4,7 +4,8 @@ Touch measures (additive, distinct-person, ratio) come out of one two-stage
 aggregation over (grain, user); the attributed measures out of the credit
 pipeline, aggregated to the same grain. The two meet in one join on the
 grain, and the catalog and account attributes are attached last, so the
-large event side is shuffled only for its own aggregations.
+large event side is shuffled only for its own aggregations. Events are rid of
+copies once and written; both sides read that table.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtide.functions.events import clean_events
 from adtide.operators import attribution
 from adtide.operators.catalog import kept_ads
-from adtide.operators.reports import GRAIN, person_measures, ratio, report_touches
-from adtide.schema import REPORT_COLUMNS, spark_type
+from adtide.operators.reports import GRAIN, TOUCH_COLUMNS, person_measures, ratio
+from adtide.schema import CONVERSION_TYPES, REPORT_COLUMNS, TOUCH_TYPES, spark_type
+from adtide.sources.tables import run_dir, saved
 
 
 def _text(c: str) -> Column:
@@ -38,8 +41,12 @@ def full_report(ad_events: DataFrame, ad_catalog: DataFrame, ad_accounts: DataFr
         "ad_id", "account_id", "campaign_id", "campaign_name", "adset_id", "adset_name", "ad_name",
         "objective", "buying_type",
     )
-    m = person_measures(report_touches(ad_events), GRAIN).join(ads.select("ad_id"), "ad_id", "left_semi")
-    credits = attribution.credited_conversions(ad_events).where(F.col("touch_type").isNotNull()).join(
+    columns = dict.fromkeys(TOUCH_COLUMNS + attribution.CREDIT_COLUMNS)
+    events = clean_events(ad_events, types=TOUCH_TYPES + CONVERSION_TYPES, columns=columns)
+    events = saved(events, run_dir(ad_events.sparkSession, "clean-events"))
+    touches = events.where(F.col("event_type").isin(TOUCH_TYPES) & F.col("ad_id").isNotNull()).withColumnRenamed("device", "impression_device")
+    m = person_measures(touches, GRAIN).join(ads.select("ad_id"), "ad_id", "left_semi")
+    credits = attribution.credit_clean_events(events).where(F.col("touch_type").isNotNull()).join(
         ads.select("ad_id"), "ad_id", "left_semi"
     )
     arrays = attribution.action_measures_from_credits(credits)
