@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtide.operators.removal_effect import path_steps
+from adtide.operators.sessions import sessions
 from adtide.operators.snapshot_build import build_snapshots
 from adtide.plans import report_jobs
 from adtide.plans.fetch_jobs import stage_lines, staged_lines
@@ -29,6 +30,10 @@ def test_events_move_once_for_all_snapshots(spark, small_dir):
     assert moves(build_snapshots(events, "2026-01-02", "2026-04-01", "2026-01-01", "2026-03-31")) == 1
 
 
+def test_events_move_once_by_hour_and_sessions_once_by_person(spark, small_dir):
+    assert moves(sessions(read_table(spark, small_dir, "ad_events"))) == 2
+
+
 def test_connectors_share_the_folders_of_a_day(spark, scratch_dir):
     def stage(connectors, text):
         fetches = spark.createDataFrame([("2026-04-01", api, "2026-03-31") for api in connectors], "snapshot string, api_id long, dt string")
