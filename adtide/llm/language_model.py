op1: Convert the word counts of a block once, not once per counting task

Symptom: Scoring texts with the language model (language_model_scores) took 758 CPU seconds per GB of input, and one step, which deals a block's words to the tasks that count them, took as long as reading and packing all texts.
Evidence: Dealing out the words of one 8 MB block took 1.2 s with 65 counting tasks and 20.7 s with 1800, because the whole list of counts was converted again for each task. There are more such tasks the larger the table is, so the cost grew with its square.
Fix: Counts are converted once per block. Words stay Arrow arrays between the steps instead of Python lists, and a task adds up its words' counts with array operations instead of a Python loop. Scores are unchanged.
Effect: at 0.6 GB of input CPU 1171 -> 795 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 16684 -> 6193 s, shuffle 11.47 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 15.42 -> 15.42 GB, longest task 210 -> 58 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 471 -> 424 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import binascii
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -164,14 +163,14 @@ def _decompressed(data: bytes, kind: type = np.uint64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
-def numbered_words(lines: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def numbered_words(lines: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words of the lines and their ends, sorted; each line's words and end as places in them; and where each line starts."""
     split = pc.split_pattern(pa.array([line + b" " if line else line for line in lines], pa.binary()), " ")
     found = split.flatten().dictionary_encode()
     order = pc.sort_indices(found.dictionary).to_numpy()
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    return found.dictionary.take(pa.array(order)).to_pylist(), place[found.indices.to_numpy()], split.offsets.to_numpy()
+    return found.dictionary.take(pa.array(order)), place[found.indices.to_numpy()], split.offsets.to_numpy()
 
 
 def _packed(documents: list[tuple[int | None, bytes, bool]]) -> pa.RecordBatch:
@@ -181,17 +180,16 @@ def _packed(documents: list[tuple[int | None, bytes, bool]]) -> pa.RecordBatch:
     others, _ = counted_grams([line for _, line, learn in documents if not learn])
     grams, followed = merged_counts([learnt, others], [seen, np.zeros(len(others), np.int64)])
     lines = zstandard.ZstdCompressor().compress(b"\n".join([line for _, line, _ in documents]))
-    row = {
-        "block": uuid.uuid4().int >> 65,
-        "ids": [key for key, _, _ in documents],
-        "lines": lines,
-        "words": words,
-        "seen": np.bincount(place, learning, len(words)).astype(np.int64),
-        "grams": _compressed(grams),
-        "followed": _compressed(followed),
+    columns = {
+        "block": [uuid.uuid4().int >> 65],
+        "ids": pa.array([[key for key, _, _ in documents]], pa.list_(pa.int64())),
+        "lines": [lines],
+        "words": pa.ListArray.from_arrays([0, len(words)], words),
+        "seen": [np.bincount(place, learning, len(words)).astype(np.int64)],
+        "grams": [_compressed(grams)],
+        "followed": [_compressed(followed)],
     }
-    kinds = {"ids": pa.list_(pa.int64()), "words": pa.list_(pa.binary()), "seen": pa.list_(pa.int64())}
-    return pa.RecordBatch.from_arrays([pa.array([value], kinds.get(name)) for name, value in row.items()], list(row))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,44 +213,53 @@ def _strings(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(numbers))])
 
 
-def word_parts(words: Sequence[bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _one_a_line(words: pa.Array) -> bytes:
+    """The words, none of which has a line break, as one text."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"\n")[0].as_py()
+
+
+def word_parts(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The part that each word is counted in, and the order of the words by part."""
-    part = np.array([binascii.crc32(word) % parts for word in words])
+    part = np.array([binascii.crc32(word) % parts for word in _one_a_line(words).split(b"\n")])
     return part, np.argsort(part, kind="stable")
 
 
+def word_questions(block: int, words: pa.Array, seen: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The words of a block and how often it learns from each, a row for each part that counts some of them."""
+    part, order = word_parts(words, parts)
+    found, starts = np.unique(part[order], return_index=True)
+    words, seen, ends = words.take(pa.array(order)), seen[order], np.append(starts[1:], len(order))
+    columns = {
+        "block": pa.array([block] * len(found), pa.int64()),
+        "part": found,
+        "words": [zstandard.compress(_one_a_line(words[start:end])) for start, end in zip(starts, ends, strict=True)],
+        "seen": [_compressed(seen[start:end]) for start, end in zip(starts, ends, strict=True)],
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def _word_questions(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, seen in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                part, order = word_parts(words, parts)
-                found, starts = np.unique(part[order], return_index=True)
-                cuts = np.split(order, starts[1:])
-                columns = {
-                    "block": pa.array([block] * len(found), pa.int64()),
-                    "part": found,
-                    "words": [zstandard.compress(b"\n".join([words[at] for at in cut])) for cut in cuts],
-                    "seen": [_compressed(np.array(seen, np.int64)[cut]) for cut in cuts],
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+            for block, words, seen in zip(*batch.columns, strict=True):
+                yield word_questions(block.as_py(), words.values, seen.values.to_numpy(), parts)
 
     return run
 
 
 def _word_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the words of each question were learnt; a last row without a block has the sum and number of all learnt words."""
-    held, totals = [batch for batch in batches if batch.num_rows], Counter()
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    asked = pc.split_pattern(pa.array([zstandard.decompress(row["words"]) for row in rows], pa.binary()), "\n")
+    found = asked.flatten().dictionary_encode()
+    place = found.indices.to_numpy()
+    seen = np.concatenate([np.zeros(0, np.int64), *(_decompressed(row["seen"], np.int64) for row in rows)])
+    totals = np.bincount(place, seen, len(found.dictionary)).astype(np.int64)
+    counts = np.split(totals[place], asked.offsets.to_numpy()[1:-1])
+    answers = [{"block": row["block"], "part": row["part"], "counts": _compressed(count)} for row, count in zip(rows, counts, strict=False)]
+    size = {"tokens": int(totals.sum()), "kinds": np.count_nonzero(totals)}
     kinds = {"block": pa.int64(), "part": pa.int64(), "counts": pa.binary(), "tokens": pa.int64(), "kinds": pa.int64()}
-    for batch in held:
-        for words, seen in zip(batch["words"].to_pylist(), batch["seen"].to_pylist(), strict=True):
-            for word, count in zip(zstandard.decompress(words).split(b"\n"), _decompressed(seen, np.int64).tolist(), strict=True):
-                totals[word] += count
-    for batch in held:
-        counts = [_compressed(np.array([totals[word] for word in zstandard.decompress(words).split(b"\n")])) for words in batch["words"].to_pylist()]
-        empty = pa.nulls(batch.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(counts), empty, empty], list(kinds))
-    size = [None, None, None, totals.total(), sum(count > 0 for count in totals.values())]
-    yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(size, kinds.values(), strict=True)], list(kinds))
+    yield pa.RecordBatch.from_pylist([*answers, size], pa.schema(kinds))
 
 
 def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,12 +319,12 @@ def _scores(total: int, kinds: int, parts: int) -> Callable[[pa.Table, pa.Table]
         answered = sorted(block["counts"].to_pylist()[0], key=lambda answer: answer["part"])
         counts = np.empty(len(words), np.int64)
         counts[word_parts(words, parts)[1]] = np.concatenate([_decompressed(answer["counts"], np.int64) for answer in answered])
-        seen = counts[place]
+        alone = np.log10((counts + 0.1) / (total + 0.1 * (kinds + 1)))
         columns = {
             "doc_id": pa.array(row["ids"], pa.int64()),
             "n_tokens": np.diff(starts).astype(np.int64),
-            "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts[:-1]),
-            "base_score": np.add.reduceat(np.log10((seen + 0.1) / (total + 0.1 * (kinds + 1))), starts[:-1]),
+            "n_known": np.add.reduceat((counts > 0).astype(np.int64)[place], starts[:-1]),
+            "base_score": np.add.reduceat(alone[place], starts[:-1]),
             "score": scores,
         }
         return pa.table(columns)

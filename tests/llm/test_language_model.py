@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from adtide.llm import language_model
 from adtide.llm.language_model import ORDER, score_texts
 
 TEXTS = ["the cat sat on the mat", "The  cat\tate", "", None, "the the the the hat", "über die Katze 東京", "zzz", "a" * 3000, "the cat sat on the mat"]
@@ -71,3 +74,31 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     assert found[1].score == pytest.approx(-3 * math.log10(256), rel=1e-6)
     assert found[None].n_tokens == 1 and found[None].n_known == 0
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def word_block(key: int, counts: dict[bytes, int]) -> pa.RecordBatch:
+    columns = {"block": [key], "words": pa.array([list(counts)], pa.list_(pa.binary())), "seen": pa.array([list(counts.values())], pa.list_(pa.int64()))}
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def test_words_are_counted_over_all_blocks():
+    blocks = [{b"": 3, b"cat": 2, b"the": 0}, {b"": 1}, {b"cat": 5, b"\xff\xfe": 0, b"the": 0}]
+    rows = list(language_model._word_questions(1)(word_block(key, counts) for key, counts in enumerate(blocks)))
+    *answers, size = (row for batch in language_model._word_answers(iter(rows)) for row in batch.to_pylist())
+    found = {row["block"]: language_model._decompressed(row["counts"], np.int64).tolist() for row in answers}
+    assert found == {0: [4, 7, 0], 1: [4], 2: [7, 0, 0]}
+    assert (size["block"], size["tokens"], size["kinds"]) == (None, 11, 2)
+    (empty,) = language_model._word_answers(iter([]))
+    assert empty.select(["tokens", "kinds"]).to_pylist() == [{"tokens": 0, "kinds": 0}]
+
+
+def test_counts_of_a_block_are_converted_once_for_all_tasks(monkeypatch):
+    block, calls = word_block(1, {b"%d" % n: n for n in range(500)}), []
+    monkeypatch.setattr(np, "array", lambda *given, array=np.array, **named: calls.append(given) or array(*given, **named))
+
+    def conversions(parts: int) -> int:
+        calls.clear()
+        assert sum(batch.num_rows for batch in language_model._word_questions(parts)(iter([block]))) == parts
+        return len(calls)
+
+    assert conversions(40) == conversions(2)
